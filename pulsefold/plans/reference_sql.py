@@ -1,0 +1,15 @@
+"""Plain-SQL statements of what some queries return, used to test them.
+
+Each ``<query>.sql`` file beside this module is DuckDB SQL over the input
+tables registered as views under their own names.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql(name: str) -> str:
+    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
