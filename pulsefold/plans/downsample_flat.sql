@@ -1,3 +1,5 @@
+-- NaN is tested through its text form: DuckDB may fold isnan() to false
+-- from parquet column statistics that ignore NaN.
 WITH inputs AS (
   SELECT * FROM recordings WHERE layout = 'flat' AND path LIKE '%.hdf5'
 ), st AS (
@@ -17,20 +19,19 @@ WITH inputs AS (
         = least(coalesce(a, 0), coalesce(b, 0), coalesce(c, 0), coalesce(d, 0), coalesce(e, 0), coalesce(f, 0))
 ), s AS (
   SELECT recording_id,
-         CAST(floor(timestamps / 60) AS BIGINT)
-           - CASE WHEN floor(timestamps / 60) * 60 > timestamps THEN 1 ELSE 0 END AS m,
-         CASE WHEN isnan("HR") THEN NULL ELSE "HR" END AS hr,
-         CASE WHEN isnan("Steps") THEN NULL ELSE "Steps" END AS steps,
-         CASE WHEN isnan("X") THEN NULL ELSE "X" END AS x,
-         CASE WHEN isnan("Y") THEN NULL ELSE "Y" END AS y,
-         CASE WHEN isnan("Z") THEN NULL ELSE "Z" END AS z
-  FROM flat_samples
-  WHERE timestamps IS NOT NULL AND NOT isnan(timestamps)
-    AND recording_id IN (SELECT recording_id FROM valid)
+         CAST(floor(tt / 60) AS BIGINT) - CASE WHEN floor(tt / 60) * 60 > tt THEN 1 ELSE 0 END AS m,
+         CASE WHEN (CAST("HR" AS VARCHAR) LIKE '%nan') THEN NULL ELSE "HR" END AS hr,
+         CASE WHEN (CAST("Steps" AS VARCHAR) LIKE '%nan') THEN NULL ELSE "Steps" END AS steps,
+         CASE WHEN (CAST("X" AS VARCHAR) LIKE '%nan') THEN NULL ELSE "X" END AS x,
+         CASE WHEN (CAST("Y" AS VARCHAR) LIKE '%nan') THEN NULL ELSE "Y" END AS y,
+         CASE WHEN (CAST("Z" AS VARCHAR) LIKE '%nan') THEN NULL ELSE "Z" END AS z
+  FROM (SELECT *, CASE WHEN (CAST(timestamps AS VARCHAR) LIKE '%nan') THEN NULL ELSE timestamps END AS tt
+        FROM flat_samples)
+  WHERE recording_id IN (SELECT recording_id FROM valid)
 ), agg AS (
   SELECT recording_id, m, avg(hr) AS hr, avg(x) AS x, avg(y) AS y, avg(z) AS z,
          coalesce(sum(steps), 0) AS steps
-  FROM s GROUP BY recording_id, m
+  FROM s WHERE m IS NOT NULL GROUP BY recording_id, m
 )
 SELECT recording_id, make_timestamp(m * 60000000) AS minute,
        CAST(round_even(hr, 0) AS BIGINT) AS heart_rate,

@@ -1,12 +1,12 @@
+-- NaN is tested through its text form: DuckDB may fold isnan() to false
+-- from parquet column statistics that ignore NaN.
 WITH inputs AS (
   SELECT * FROM recordings
   WHERE layout = 'grouped' AND (lower(path) LIKE '%.h5' OR lower(path) LIKE '%.hdf5')
 ), s AS (
   SELECT recording_id, sensor, t, value,
-         CASE WHEN t IS NULL OR isnan(t) THEN NULL
-              ELSE CAST(floor(t / 60) AS BIGINT) - CASE WHEN floor(t / 60) * 60 > t THEN 1 ELSE 0 END
-         END AS m
-  FROM grouped_samples
+         CAST(floor(tt / 60) AS BIGINT) - CASE WHEN floor(tt / 60) * 60 > tt THEN 1 ELSE 0 END AS m
+  FROM (SELECT *, CASE WHEN (CAST(t AS VARCHAR) LIKE '%nan') THEN NULL ELSE t END AS tt FROM grouped_samples)
 ), st AS (
   SELECT recording_id,
          count(*) FILTER (WHERE sensor = 'Heart_rate' AND t IS NOT NULL) AS hr_t_len,
@@ -35,7 +35,7 @@ WITH inputs AS (
   FROM valid
 ), hr AS (
   SELECT recording_id, m, avg(value) AS hr_mean
-  FROM s WHERE sensor = 'Heart_rate' AND m IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+  FROM s WHERE sensor = 'Heart_rate' AND m IS NOT NULL AND value IS NOT NULL AND NOT (CAST(value AS VARCHAR) LIKE '%nan')
   GROUP BY recording_id, m
 ), steps AS (
   SELECT recording_id, m, count(*) AS n
