@@ -64,8 +64,15 @@ def _exporter(spark: SparkSession, grouped_samples: DataFrame, flat_samples: Dat
                 F.col("e").isNull() | (F.struct("uploaded_at", "recording_id") > F.col("e"))
             ).drop("e")
         winners = winners.select("path", "recording_id", "uploaded_at", "text")
-        write_named_files(spark, winners.select(F.col("path").alias("name"), "text"),
-                          f"{state}/files")
+        failed = write_named_files(spark, winners.select(F.col("path").alias("name"), "text"),
+                                   f"{state}/files").select(F.col("name").alias("path"),
+                                                            F.lit(True).alias("_failed"))
+        winners = winners.join(failed, "path", "left_anti")
+        rows = rows.join(failed, "path", "left").withColumn(
+            "reason", F.when(F.col("_failed") & (F.col("result") == "success"),
+                             F.lit("write_failed")).otherwise(F.col("reason"))).withColumn(
+            "result", F.when(F.col("reason") == "write_failed", F.lit("error"))
+            .otherwise(F.col("result"))).drop("_failed")
         (winners.select("path", "recording_id", "uploaded_at").write.mode("overwrite")
          .parquet(f"{written_dir}/batch_id={batch_id}"))
         (rows.drop("text", "uploaded_at").write.mode("overwrite")
