@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z: the range a
-# Spark timestamp can hold.  Times outside it have no minute.
-_MIN_EPOCH = -62135596800.0
+# Seconds of 0001-01-01T00:01:00Z and 9999-12-31T23:59:59Z: the range a
+# Spark timestamp can hold, less the first minute, which groups samples
+# without a usable time.  Times outside it have no minute.
+_MIN_EPOCH = -62135596740.0
 _MAX_EPOCH = 253402300799.0
 
 

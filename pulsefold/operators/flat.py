@@ -8,7 +8,7 @@ validation compares.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.functions.numeric import (
@@ -19,7 +19,7 @@ from pulsefold.functions.numeric import (
 )
 from pulsefold.functions.paths import flat_accepts
 from pulsefold.functions.time import minute_of
-from pulsefold.operators.grouped import has
+from pulsefold.operators.grouped import has, no_minute
 
 # The six parallel arrays of a flat file, by their stored names.
 FLAT_DATASETS = ("timestamps", "HR", "Steps", "X", "Y", "Z")
@@ -46,18 +46,24 @@ def zip_samples(samples: DataFrame) -> DataFrame:
 def minute_stats(samples: DataFrame) -> DataFrame:
     """One row per (recording_id, minute): means, step sum and array lengths.
 
-    Means and the sum skip NaN; ``*_len`` count non-null entries (NaN counts)
-    of each array and only matter summed per recording.
+    Rows with an unusable time land in the ``no_minute()`` group, where
+    n_samples is 0.  Means and the sum skip NaN; ``*_len`` count non-null
+    entries (NaN counts) of each array and only matter summed per recording.
     """
-    s = samples.withColumn("minute", minute_of(F.col("timestamps")))
-    return s.groupBy("recording_id", "minute").agg(
+    s = samples.withColumn("m", minute_of(F.col("timestamps")))
+    timed = F.col("m").isNotNull()
+
+    def clean(c: str) -> Column:
+        return F.when(timed, nan_to_null(F.col(c)))
+
+    return s.groupBy("recording_id", F.coalesce(F.col("m"), no_minute()).alias("minute")).agg(
         *[F.count(c).alias(f"{c}_len") for c in FLAT_DATASETS],
-        F.count(F.lit(1)).alias("n_samples"),
-        F.avg(nan_to_null(F.col("HR"))).alias("hr_mean"),
-        F.avg(nan_to_null(F.col("X"))).alias("x_mean"),
-        F.avg(nan_to_null(F.col("Y"))).alias("y_mean"),
-        F.avg(nan_to_null(F.col("Z"))).alias("z_mean"),
-        F.coalesce(F.sum(nan_to_null(F.col("Steps"))), F.lit(0.0)).alias("steps_sum"),
+        F.count(F.col("m")).alias("n_samples"),
+        F.avg(clean("HR")).alias("hr_mean"),
+        F.avg(clean("X")).alias("x_mean"),
+        F.avg(clean("Y")).alias("y_mean"),
+        F.avg(clean("Z")).alias("z_mean"),
+        F.coalesce(F.sum(clean("Steps")), F.lit(0.0)).alias("steps_sum"),
     )
 
 
@@ -67,13 +73,20 @@ def recording_stats(stats: DataFrame) -> DataFrame:
         *[F.sum(f"{c}_len").alias(f"{c}_len") for c in FLAT_DATASETS])
 
 
-def reject_reason() -> Column:
+def with_recording_totals(stats: DataFrame) -> DataFrame:
+    """Minute statistics plus the recording's array lengths on every row."""
+    whole = Window.partitionBy("recording_id")
+    return stats.select(
+        "*", *[F.sum(f"{c}_len").over(whole).alias(f"rec_{c}_len") for c in FLAT_DATASETS])
+
+
+def reject_reason(prefix: str = "") -> Column:
     """The first rule a flat recording fails, or null."""
     datasets = F.col("datasets")
     missing = F.lit(False)
     for name in FLAT_DATASETS:
         missing = missing | ~has(datasets, name)
-    lengths = [F.coalesce(F.col(f"{c}_len"), F.lit(0)) for c in FLAT_DATASETS]
+    lengths = [F.coalesce(F.col(f"{prefix}{c}_len"), F.lit(0)) for c in FLAT_DATASETS]
     mismatch = F.greatest(*lengths) != F.least(*lengths)
     return (F.when(F.col("decode_error").isNotNull(), F.lit("decode_error"))
             .when(missing, F.lit("missing_dataset"))
@@ -86,18 +99,30 @@ def validate(inputs: DataFrame, rec_stats: DataFrame) -> DataFrame:
             .withColumn("valid", F.col("reason").isNull()))
 
 
-def rollup(stats: DataFrame, valid_ids: DataFrame) -> DataFrame:
+def annotate(inputs: DataFrame, totals: DataFrame) -> DataFrame:
+    """Input headers left-joined with their minute rows, with ``reason``.
+
+    A recording without any sample rows keeps one row with null statistics,
+    so it still gets a document (with no records) when it is valid.
+    """
+    head = inputs.select("recording_id", "datasets", "decode_error", "attr_text", "path",
+                         "uploaded_at")
+    return head.join(totals, "recording_id", "left").withColumn(
+        "reason", reject_reason("rec_"))
+
+
+def rollup(annotated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Unrounded per-minute values of valid recordings, observed minutes only."""
-    observed = stats.filter(F.col("minute").isNotNull())
-    return observed.join(valid_ids, "recording_id", "left_semi").select(
-        "recording_id", "minute", "hr_mean", "x_mean", "y_mean", "z_mean",
+    observed = annotated.filter(F.col("reason").isNull() & (F.col("n_samples") > 0))
+    return observed.select(
+        "recording_id", *keep, "minute", "hr_mean", "x_mean", "y_mean", "z_mean",
         "steps_sum", "n_samples")
 
 
-def sparse_minutes(rolled: DataFrame) -> DataFrame:
+def sparse_minutes(rolled: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Document values: half-even heart rate, two-decimal axes, truncated steps."""
     return rolled.select(
-        "recording_id", "minute",
+        "recording_id", *keep, "minute",
         round_to_long(F.col("hr_mean")).alias("heart_rate"),
         round_2dp(F.col("x_mean")).alias("x"),
         round_2dp(F.col("y_mean")).alias("y"),

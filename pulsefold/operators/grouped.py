@@ -10,7 +10,7 @@ per recording is bounded by its span.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.functions.numeric import nan_to_null, round_to_long
@@ -49,28 +49,38 @@ def sample_minutes(samples: DataFrame) -> DataFrame:
     return samples.withColumn("minute", minute_of(F.col("t")))
 
 
+# Group key of the samples without a usable time.  A non-null key keeps the
+# join on (recording_id, minute) free of inferred null filters, and the
+# timestamp lies before any usable time (see ``functions.time.valid_time``).
+def no_minute() -> Column:
+    return F.lit("0001-01-01 00:00:00").cast("timestamp")
+
+
 def minute_stats(samples: DataFrame) -> DataFrame:
     """One row per (recording_id, minute) of raw samples, all sensors at once.
 
-    Rows with an unusable time land in the group with a null minute, so that
-    the same pass also yields the array lengths the validation needs.
+    Rows with an unusable time land in the ``no_minute()`` group (n_timed = 0),
+    so that the same pass also yields the array lengths the validation needs.
 
     acc_n     accelerometer samples in the minute
     hr_sum    sum of non-NaN heart rates, hr_n their number
     step_n    step rows in the minute (each row is one step)
     hr_t_len  heart-rate rows with a non-null t (NaN counts)
     hr_v_len  heart-rate rows with a non-null value (NaN counts)
+    n_timed   rows with a usable time
     """
     s = sample_minutes(samples.select("recording_id", "sensor", "t", "value"))
-    sensor, value = F.col("sensor"), F.col("value")
+    sensor, value, timed = F.col("sensor"), F.col("value"), F.col("minute").isNotNull()
     is_hr = sensor == F.lit(HEART)
-    return s.groupBy("recording_id", "minute").agg(
-        F.count(F.when(sensor == F.lit(ACC), F.lit(1))).alias("acc_n"),
-        F.sum(F.when(is_hr, nan_to_null(value))).alias("hr_sum"),
-        F.count(F.when(is_hr, nan_to_null(value))).alias("hr_n"),
-        F.count(F.when(sensor == F.lit(STEPS), F.lit(1))).alias("step_n"),
+    hr_value = F.when(is_hr & timed, nan_to_null(value))
+    return s.groupBy("recording_id", F.coalesce(F.col("minute"), no_minute()).alias("minute")).agg(
+        F.count(F.when((sensor == F.lit(ACC)) & timed, F.lit(1))).alias("acc_n"),
+        F.sum(hr_value).alias("hr_sum"),
+        F.count(hr_value).alias("hr_n"),
+        F.count(F.when((sensor == F.lit(STEPS)) & timed, F.lit(1))).alias("step_n"),
         F.count(F.when(is_hr, F.col("t"))).alias("hr_t_len"),
         F.count(F.when(is_hr, value)).alias("hr_v_len"),
+        F.count(F.col("minute")).alias("n_timed"),
     )
 
 
@@ -85,10 +95,33 @@ def recording_stats(stats: DataFrame) -> DataFrame:
     )
 
 
-def reject_reason(max_span_days: int = MAX_SPAN_DAYS) -> Column:
+def with_recording_totals(stats: DataFrame) -> DataFrame:
+    """Minute statistics plus, on every row, its recording's totals and the
+    next observed minute.
+
+    One shuffle by recording over minute rows (not samples) serves both the
+    validation totals and the gap filling, so the samples are scanned and
+    aggregated once.  A recording contributes at most one row per minute its
+    samples touch.
+    """
+    whole = Window.partitionBy("recording_id")
+    ordered = Window.partitionBy("recording_id").orderBy("minute")
+    acc_minute = F.when(F.col("acc_n") > 0, F.col("minute"))
+    return stats.select(
+        "*",
+        F.sum("hr_t_len").over(whole).alias("rec_hr_t_len"),
+        F.sum("hr_v_len").over(whole).alias("rec_hr_v_len"),
+        F.min(acc_minute).over(whole).alias("first_minute"),
+        F.max(acc_minute).over(whole).alias("last_minute"),
+        F.lead("minute").over(ordered).alias("next_minute"),
+    )
+
+
+def reject_reason(max_span_days: int = MAX_SPAN_DAYS, hr_t_len: str = "hr_t_len",
+                  hr_v_len: str = "hr_v_len") -> Column:
     """The first rule a grouped recording fails, or null.
 
-    Expects the header columns joined with ``recording_stats``.
+    Expects the header columns joined with the recording's totals.
     """
     groups, datasets = F.col("groups"), F.col("datasets")
     has_hr = has(groups, HEART)
@@ -98,8 +131,8 @@ def reject_reason(max_span_days: int = MAX_SPAN_DAYS) -> Column:
         .when(~has(datasets, ACC_T), F.lit("missing_acc"))
         .when(has_hr & (~has(datasets, HEART_T) | ~has(datasets, HEART_V)),
               F.lit("incomplete_hr"))
-        .when(has_hr & (F.coalesce(F.col("hr_t_len"), F.lit(0))
-                        != F.coalesce(F.col("hr_v_len"), F.lit(0))),
+        .when(has_hr & (F.coalesce(F.col(hr_t_len), F.lit(0))
+                        != F.coalesce(F.col(hr_v_len), F.lit(0))),
               F.lit("length_mismatch"))
         .when(has(groups, STEPS) & ~has(datasets, STEPS_T), F.lit("incomplete_steps"))
         .when(F.col("first_minute").isNull(), F.lit("empty_acc"))
@@ -115,39 +148,52 @@ def validate(inputs: DataFrame, rec_stats: DataFrame,
             .withColumn("valid", F.col("reason").isNull()))
 
 
-def spine(valid: DataFrame) -> DataFrame:
-    """Every minute from first to last accelerometer minute, both included.
-
-    Carries the recording's group flags so alignment needs no second join.
-    """
-    step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(1))
-    return valid.select(
-        "recording_id",
-        has(F.col("groups"), HEART).alias("has_hr_group"),
-        has(F.col("groups"), STEPS).alias("has_step_group"),
-        F.explode(F.sequence("first_minute", "last_minute", step)).alias("minute"),
-    )
+def annotate(inputs: DataFrame, totals: DataFrame,
+             max_span_days: int = MAX_SPAN_DAYS) -> DataFrame:
+    """Minute rows of input recordings with header fields and ``reason``."""
+    head = inputs.select(
+        "recording_id", "groups", "datasets", "decode_error", "attr_kind", "attr_text",
+        "path", "uploaded_at")
+    return totals.join(head, "recording_id").withColumn(
+        "reason", reject_reason(max_span_days, "rec_hr_t_len", "rec_hr_v_len"))
 
 
-def aligned(spine_df: DataFrame, stats: DataFrame) -> DataFrame:
-    """The spine left-joined once with the minute statistics.
+def timeline(annotated: DataFrame) -> DataFrame:
+    """Every minute from first to last accelerometer minute of valid recordings.
 
-    Minutes outside the spine are dropped; gaps keep null statistics.
+    Each observed minute inside the span stands for itself and the empty
+    minutes up to the next observed one (or the span's end); gap minutes
+    carry null statistics.  No join with a generated spine is needed.
     """
-    observed = stats.filter(F.col("minute").isNotNull()).select(
-        "recording_id", "minute", "acc_n", "hr_sum", "hr_n", "step_n")
-    return spine_df.join(observed, ["recording_id", "minute"], "left")
+    one = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(1))
+    inside = (F.col("reason").isNull() & (F.col("n_timed") > 0)
+              & (F.col("minute") >= F.col("first_minute"))
+              & (F.col("minute") <= F.col("last_minute")))
+    end = F.least(F.coalesce(F.col("next_minute") - one, F.col("last_minute")),
+                  F.col("last_minute"))
+    rows = annotated.filter(inside).select(
+        "recording_id", "path", "uploaded_at", "first_minute",
+        has(F.col("groups"), HEART).alias("has_hr_group"),
+        has(F.col("groups"), STEPS).alias("has_step_group"),
+        F.col("attr_kind"), F.col("attr_text"),
+        F.col("minute").alias("observed"), "acc_n", "hr_sum", "hr_n", "step_n",
+        F.posexplode(F.sequence(F.col("minute"), end, one)).alias("k", "minute"))
+    gap = F.col("k") > 0
+    return rows.select(
+        "recording_id", "minute", "path", "uploaded_at", "first_minute",
+        "has_hr_group", "has_step_group", "attr_kind", "attr_text",
+        *[F.when(~gap, F.col(c)).alias(c) for c in ("acc_n", "hr_sum", "hr_n", "step_n")])
 
 
-def dense_minutes(aligned_df: DataFrame) -> DataFrame:
-    """Rounded heart rate and step count on the spine.
+def dense_minutes(aligned_df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rounded heart rate and step count on the timeline.
 
     heart_rate is null without a heart-rate group or without samples;
     step_count is null without a step group and 0 for an empty minute.
     """
     mean = F.try_divide(F.col("hr_sum"), F.col("hr_n"))
     return aligned_df.select(
-        "recording_id", "minute",
+        "recording_id", *keep, "minute",
         F.when(F.col("has_hr_group"), round_to_long(mean)).alias("heart_rate"),
         F.when(F.col("has_step_group"),
                F.coalesce(F.col("step_n"), F.lit(0)).cast("long")).alias("step_count"),

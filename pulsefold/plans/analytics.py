@@ -37,8 +37,7 @@ def approx_heart_rate_percentiles(spark: SparkSession, folder: str) -> DataFrame
 def approx_distinct_devices_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate number of distinct watches with timeline minutes per day."""
     job = GroupedJob.from_folder(spark, folder)
-    per_day = job.minutes.select("recording_id", F.to_date("minute").alias("day")).distinct()
-    m = per_day.join(job.valid.select("recording_id", "pwid"), "recording_id").filter(
+    m = job.minutes_with_pwid.select("pwid", F.to_date("minute").alias("day")).filter(
         F.col("pwid") != F.lit(INVALID_PIN))
     return m.groupBy("day").agg(F.approx_count_distinct("pwid", 0.02).alias("approx_devices"))
 
@@ -66,8 +65,7 @@ def sample_minutes_audit(spark: SparkSession, folder: str, fraction: float = 0.0
 
 def _device_day_profiles(job: GroupedJob) -> DataFrame:
     """Per (pwid, day): 24 hourly mean heart rates and 24 hourly step sums."""
-    m = job.minutes.join(job.valid.select("recording_id", "pwid"), "recording_id").filter(
-        F.col("pwid") != F.lit(INVALID_PIN))
+    m = job.minutes_with_pwid.filter(F.col("pwid") != F.lit(INVALID_PIN))
     hourly = m.groupBy("pwid", F.to_date("minute").alias("day"),
                        F.hour("minute").alias("h")).agg(
         F.avg("heart_rate").alias("hr"), F.sum("step_count").alias("steps"))
@@ -134,8 +132,7 @@ def heart_rate_outlier_model(spark: SparkSession, folder: str,
     rate, its baseline and its flag.
     """
     job = GroupedJob.from_folder(spark, folder)
-    m = (job.minutes.filter(F.col("heart_rate").isNotNull())
-         .join(job.valid.select("recording_id", "pwid"), "recording_id")
+    m = (job.minutes_with_pwid.filter(F.col("heart_rate").isNotNull())
          .filter(F.col("pwid") != F.lit(INVALID_PIN))
          .withColumn("hour_of_day", F.hour("minute")))
     keys = ["pwid", "hour_of_day"]

@@ -73,14 +73,12 @@ def document_json(spark: SparkSession, folder: str) -> DataFrame:
 def minute_records(spark: SparkSession, folder: str) -> DataFrame:
     """Minute rows of both layouts in one table with the documents' timestamp."""
     g, f = both_jobs(spark, folder)
-    gm = g.minutes.join(g.valid.select("recording_id", F.col("pwid").alias("device")),
-                        "recording_id").select(
+    gm = g.minutes_keeping("pwid").withColumnRenamed("pwid", "device").select(
         "recording_id", F.lit("grouped").alias("layout"), "device",
         iso_minute(F.col("minute")).alias("timestamp"), "heart_rate", "step_count",
         F.lit(None).cast("double").alias("x"), F.lit(None).cast("double").alias("y"),
         F.lit(None).cast("double").alias("z"))
-    fm = f.minutes.join(f.valid.select("recording_id", F.col("device_id").alias("device")),
-                        "recording_id").select(
+    fm = f.minutes_keeping("device_id").withColumnRenamed("device_id", "device").select(
         "recording_id", F.lit("flat").alias("layout"), "device",
         iso_minute(F.col("minute")).alias("timestamp"), "heart_rate", "step_count",
         "x", "y", "z")
@@ -93,12 +91,10 @@ def device_minutes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def device_minutes_of(g: GroupedJob, f: FlatJob) -> DataFrame:
-    gm = g.minutes.join(g.valid.select("recording_id", F.col("pwid").alias("device")),
-                        "recording_id").select(
+    gm = g.minutes_keeping("pwid").withColumnRenamed("pwid", "device").select(
         "device", F.to_date("minute").alias("day"), F.lit("grouped").alias("layout"),
         "recording_id", "minute", "heart_rate", "step_count")
-    fm = f.minutes.join(f.valid.select("recording_id", F.col("device_id").alias("device")),
-                        "recording_id").select(
+    fm = f.minutes_keeping("device_id").withColumnRenamed("device_id", "device").select(
         "device", F.to_date("minute").alias("day"), F.lit("flat").alias("layout"),
         "recording_id", "minute", "heart_rate", "step_count")
     return gm.unionByName(fm)

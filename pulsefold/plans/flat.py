@@ -49,18 +49,27 @@ class FlatJob:
     def valid(self) -> DataFrame:
         return self.validation.filter(F.col("valid"))
 
+    @cached_property
+    def annotated(self) -> DataFrame:
+        a = FL.annotate(self.inputs, FL.with_recording_totals(self.stats))
+        return a.withColumn("device_id", resolve_device_id(F.col("attr_text")))
+
     @cached_property
     def rollup(self) -> DataFrame:
-        return FL.rollup(self.stats, self.valid.select("recording_id"))
+        return FL.rollup(self.annotated)
 
     @cached_property
     def minutes(self) -> DataFrame:
         """recording_id, minute, heart_rate, x, y, z, step_count."""
         return FL.sparse_minutes(self.rollup)
 
+    def minutes_keeping(self, *cols: str) -> DataFrame:
+        """The minute table plus per-recording columns (device_id, path, uploaded_at)."""
+        return FL.sparse_minutes(FL.rollup(self.annotated, keep=cols), keep=cols)
+
     @cached_property
     def documents(self) -> DataFrame:
-        return docs.flat_documents(self.valid, self.minutes)
+        return docs.flat_documents_from_annotated(self.annotated)
 
     @cached_property
     def manifest(self) -> DataFrame:

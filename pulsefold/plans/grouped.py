@@ -64,12 +64,15 @@ class GroupedJob:
         return self.validation.filter(F.col("valid"))
 
     @cached_property
-    def spine(self) -> DataFrame:
-        return G.spine(self.valid)
+    def annotated(self) -> DataFrame:
+        """Minute statistics of input recordings with totals, header and reason."""
+        return G.annotate(self.inputs, G.with_recording_totals(self.stats), self.max_span_days)
 
     @cached_property
     def aligned(self) -> DataFrame:
-        return G.aligned(self.spine, self.stats)
+        """The gap-free timeline of valid recordings with raw minute statistics."""
+        return G.timeline(self.annotated).withColumn(
+            "pwid", resolve_pin(F.col("attr_kind"), F.col("attr_text")))
 
     @cached_property
     def minutes(self) -> DataFrame:
@@ -79,12 +82,21 @@ class GroupedJob:
     @cached_property
     def observed(self) -> DataFrame:
         """Minute statistics of valid recordings, unclipped, observed minutes only."""
-        return (self.stats.filter(F.col("minute").isNotNull())
-                .join(self.valid.select("recording_id"), "recording_id", "left_semi"))
+        return self.annotated.filter(F.col("reason").isNull() & (F.col("n_timed") > 0))
+
+    @cached_property
+    def minutes_with_pwid(self) -> DataFrame:
+        """The minute table with each recording's pwid, for per-device views."""
+        return G.dense_minutes(self.aligned, keep=("pwid",))
+
+    def minutes_keeping(self, *cols: str) -> DataFrame:
+        """The minute table plus per-recording columns of the timeline
+        (pwid, path, uploaded_at, first_minute, has_hr_group, has_step_group)."""
+        return G.dense_minutes(self.aligned, keep=cols)
 
     @cached_property
     def documents(self) -> DataFrame:
-        return docs.grouped_documents(self.valid, self.minutes)
+        return docs.grouped_documents_from_minutes(self.minutes_with_pwid)
 
     @cached_property
     def manifest(self) -> DataFrame:

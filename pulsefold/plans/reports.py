@@ -31,7 +31,7 @@ def _epoch_min(c: str):
 
 
 def _grouped_with_pwid(job: GroupedJob) -> DataFrame:
-    return job.minutes.join(job.valid.select("recording_id", "pwid"), "recording_id")
+    return job.minutes_with_pwid
 
 
 # Rollups of the grouped minute table.
@@ -75,9 +75,8 @@ def heart_rate_gaps(spark: SparkSession, folder: str) -> DataFrame:
     minutes, at most the 527,041 minutes of a 366-day timeline.
     """
     job = GroupedJob.from_folder(spark, folder)
-    hr_ids = job.valid.filter(G.has(F.col("groups"), G.HEART)).select("recording_id")
-    gaps = job.minutes.filter(F.col("heart_rate").isNull()).join(
-        hr_ids, "recording_id", "left_semi")
+    gaps = job.minutes_keeping("has_hr_group").filter(
+        F.col("has_hr_group") & F.col("heart_rate").isNull())
     rank = F.row_number().over(Window.partitionBy("recording_id").orderBy("minute"))
     run = gaps.withColumn("run", _epoch_min("minute") - rank)
     return run.groupBy("recording_id", "run").agg(
@@ -161,8 +160,7 @@ def flat_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flat_device_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    job = FlatJob.from_folder(spark, folder)
-    m = job.minutes.join(job.valid.select("recording_id", "device_id"), "recording_id")
+    m = FlatJob.from_folder(spark, folder).minutes_keeping("device_id")
     return m.groupBy("device_id", F.to_date("minute").alias("day")).agg(
         F.countDistinct("recording_id").alias("recordings"),
         F.count(F.lit(1)).alias("minutes"),
@@ -366,8 +364,9 @@ def reupload_minute_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ranges(job: GroupedJob) -> DataFrame:
     """Minute range of each recording with a timeline and a usable pwid."""
-    return (job.valid.filter(F.col("pwid") != F.lit(INVALID_PIN))
-            .select("recording_id", "pwid", "first_minute", "last_minute"))
+    return (job.minutes_with_pwid.filter(F.col("pwid") != F.lit(INVALID_PIN))
+            .groupBy("recording_id", "pwid")
+            .agg(F.min("minute").alias("first_minute"), F.max("minute").alias("last_minute")))
 
 
 def overlapping_recordings(spark: SparkSession, folder: str) -> DataFrame:

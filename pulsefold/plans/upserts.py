@@ -61,13 +61,11 @@ def merge_minutes(spark: SparkSession, table: str, updates: DataFrame) -> DataFr
 
 
 def _grouped_updates(job: GroupedJob) -> DataFrame:
-    return job.minutes.join(job.valid.select("recording_id", "path", "uploaded_at"),
-                            "recording_id")
+    return job.minutes_keeping("path", "uploaded_at")
 
 
 def _flat_updates(job: FlatJob) -> DataFrame:
-    return job.minutes.join(job.valid.select("recording_id", "path", "uploaded_at"),
-                            "recording_id")
+    return job.minutes_keeping("path", "uploaded_at")
 
 
 def upsert_grouped_minutes(spark: SparkSession, folder: str,
