@@ -105,8 +105,11 @@ def activity_profile_clusters(spark: SparkSession, folder: str, k: int = 4,
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=False,
                             withStd=True).fit(vec).transform(vec)
     n_days = scaled.count()
-    k_eff = max(1, min(k, n_days))
-    model = KMeans(k=k_eff, seed=seed, featuresCol="features",
+    if n_days < 2:
+        # k-means needs two points; a single device-day is its own cluster.
+        return scaled.select("pwid", "day", F.lit(0).alias("cluster"),
+                             F.lit(0.0).alias("distance"), "hr_hours", "day_steps")
+    model = KMeans(k=min(k, n_days), seed=seed, featuresCol="features",
                    predictionCol="cluster").fit(scaled)
     centres = model.clusterCenters()
     out = model.transform(scaled)
