@@ -124,6 +124,34 @@ def flat_documents_from_annotated(annotated: DataFrame) -> DataFrame:
             r["step_count"].alias("step_count"))).alias("data"))
 
 
+def grouped_records(recs: Column) -> Column:
+    """Sorted (minute, heart_rate, step_count) structs as document records."""
+    return F.transform(recs, lambda r: F.struct(
+        iso_minute(r["minute"]).alias("timestamp"),
+        r["heart_rate"].alias("heart_rate"),
+        r["step_count"].alias("step_count")))
+
+
+def flat_records(recs: Column) -> Column:
+    return F.transform(recs, lambda r: F.struct(
+        iso_minute(r["minute"]).alias("timestamp"),
+        r["heart_rate"].alias("heart_rate"),
+        F.struct(r["x"].alias("x"), r["y"].alias("y"), r["z"].alias("z")).alias("acceleration"),
+        r["step_count"].alias("step_count")))
+
+
+def grouped_document_text(pwid: Column, recs: Column) -> Column:
+    return document_json(F.struct(pwid.alias("pwid"), F.lit(DEVICE_LABEL).alias("device"),
+                                  metadata(GROUPED_ACC_UNIT).alias("metadata"),
+                                  grouped_records(recs).alias("data")))
+
+
+def flat_document_text(device_id: Column, recs: Column) -> Column:
+    return document_json(F.struct(device_id.alias("deviceid"), F.lit(DEVICE_LABEL).alias("device"),
+                                  metadata(FLAT_ACC_UNIT).alias("metadata"),
+                                  flat_records(recs).alias("data")))
+
+
 def document_json(doc: Column) -> Column:
     """JSON text of a document with missing values written as explicit null."""
     return F.to_json(doc, {"ignoreNullFields": "false"})

@@ -111,6 +111,19 @@ def annotate(inputs: DataFrame, totals: DataFrame) -> DataFrame:
         "reason", reject_reason("rec_"))
 
 
+def per_recording(annotated: DataFrame) -> DataFrame:
+    """One row per input recording: reason, header fields and the sorted
+    minute records (empty for a valid recording without counted samples)."""
+    counted = F.col("reason").isNull() & F.coalesce(F.col("n_samples") > 0, F.lit(False))
+    vals = sparse_minutes(annotated.withColumn("counted", counted),
+                          keep=("reason", "attr_text", "path", "uploaded_at", "counted"))
+    rec = F.when(F.col("counted"), F.struct("minute", "heart_rate", "x", "y", "z", "step_count"))
+    return vals.groupBy("recording_id").agg(
+        F.max("reason").alias("reason"), F.max("attr_text").alias("attr_text"),
+        F.max("path").alias("path"), F.max("uploaded_at").alias("uploaded_at"),
+        F.sort_array(F.collect_list(rec)).alias("recs"))
+
+
 def rollup(annotated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Unrounded per-minute values of valid recordings, observed minutes only."""
     observed = annotated.filter(F.col("reason").isNull() & (F.col("n_samples") > 0))

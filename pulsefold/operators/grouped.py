@@ -158,6 +158,43 @@ def annotate(inputs: DataFrame, totals: DataFrame,
         "reason", reject_reason(max_span_days, "rec_hr_t_len", "rec_hr_v_len"))
 
 
+def per_recording(inputs: DataFrame, totals: DataFrame,
+                  max_span_days: int = MAX_SPAN_DAYS) -> DataFrame:
+    """One row per input recording: reason, header fields, first minute and
+    the sorted minute records of its timeline (empty unless valid).
+
+    Validation and documents come out of the same single pass over the
+    minute statistics, so an export scans the samples once.
+    """
+    head = inputs.select(
+        "recording_id", "groups", "decode_error", "datasets", "attr_kind", "attr_text",
+        "path", "uploaded_at")
+    a = head.join(totals, "recording_id", "left").withColumn(
+        "reason", reject_reason(max_span_days, "rec_hr_t_len", "rec_hr_v_len"))
+    one = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(1))
+    inside = (F.col("reason").isNull() & F.coalesce(F.col("n_timed") > 0, F.lit(False))
+              & (F.col("minute") >= F.col("first_minute"))
+              & (F.col("minute") <= F.col("last_minute")))
+    end = F.least(F.coalesce(F.col("next_minute") - one, F.col("last_minute")),
+                  F.col("last_minute"))
+    x = a.select("*", inside.alias("inside"), F.posexplode(
+        F.when(inside, F.sequence(F.col("minute"), end, one)).otherwise(F.array(F.col("minute")))
+    ).alias("k", "m"))
+    own = F.col("k") == 0
+    hr = F.when(has(F.col("groups"), HEART), round_to_long(
+        F.try_divide(F.when(own, F.col("hr_sum")), F.when(own, F.col("hr_n")))))
+    steps = F.when(has(F.col("groups"), STEPS),
+                   F.coalesce(F.when(own, F.col("step_n")), F.lit(0)).cast("long"))
+    rec = F.when(F.col("inside"), F.struct(F.col("m").alias("minute"), hr.alias("heart_rate"),
+                                           steps.alias("step_count")))
+    return x.groupBy("recording_id").agg(
+        F.max("reason").alias("reason"),
+        F.max("attr_kind").alias("attr_kind"), F.max("attr_text").alias("attr_text"),
+        F.max("path").alias("path"), F.max("uploaded_at").alias("uploaded_at"),
+        F.max("first_minute").alias("first_minute"),
+        F.sort_array(F.collect_list(rec)).alias("recs"))
+
+
 def timeline(annotated: DataFrame) -> DataFrame:
     """Every minute from first to last accelerometer minute of valid recordings.
 

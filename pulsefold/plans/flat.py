@@ -75,16 +75,33 @@ class FlatJob:
     def manifest(self) -> DataFrame:
         return build_flat_manifest(self.validation, self.out_dir)
 
+    @cached_property
+    def per_recording(self) -> DataFrame:
+        p = FL.per_recording(self.annotated)
+        return p.withColumn("device_id", resolve_device_id(F.col("attr_text"))) \
+            .withColumn("valid", F.col("reason").isNull())
+
+    def export_rows(self, run_day: bool = False, flag_duplicates: bool = True) -> DataFrame:
+        """Manifest rows plus the document text of each success, in one pass."""
+        src = self.per_recording
+        if run_day:
+            src = src.withColumn("run_day", F.to_date("uploaded_at"))
+        m = build_flat_manifest(src, self.out_dir, "run_day" if run_day else None,
+                                flag_duplicates, keep=("recs",))
+        text = docs.flat_document_text(F.col("device_id"), F.col("recs"))
+        return m.withColumn("text", F.when(F.col("result") == "success", text)).drop("recs")
+
 
 def build_flat_manifest(validation: DataFrame, out_dir: str,
                         run_key: str | None = None,
-                        flag_duplicates: bool = True) -> DataFrame:
+                        flag_duplicates: bool = True,
+                        keep: tuple[str, ...] = ()) -> DataFrame:
     """Success with device and output path, or error with its reason."""
     v = validation.select(
         "recording_id", "device_id", "valid", "reason", "uploaded_at",
         F.col("path").alias("input_path"),
         F.when(F.col("valid"), flat_output_path(out_dir, F.col("path"))).alias("out_path"),
-        *([run_key] if run_key else []))
+        *([run_key] if run_key else []), *keep)
     keys = ["out_path"] + ([run_key] if run_key else [])
     same_name = F.count(F.when(F.col("valid"), F.lit(1))).over(Window.partitionBy(*keys))
     reason = F.when(~F.col("valid"), F.col("reason"))
@@ -94,7 +111,7 @@ def build_flat_manifest(validation: DataFrame, out_dir: str,
         "recording_id",
         F.when(F.col("reason").isNull(), F.lit("success")).otherwise(F.lit("error")).alias("result"),
         "device_id", "input_path", F.col("out_path").alias("path"), "reason",
-        *([run_key] if run_key else []))
+        *([run_key] if run_key else []), *keep)
 
 
 def downsample_flat(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,10 +103,27 @@ class GroupedJob:
         """One status row per input; see ``grouped_manifest``."""
         return build_grouped_manifest(self.validation, self.out_dir)
 
+    @cached_property
+    def per_recording(self) -> DataFrame:
+        p = G.per_recording(self.inputs, G.with_recording_totals(self.stats), self.max_span_days)
+        return p.withColumn("pwid", resolve_pin(F.col("attr_kind"), F.col("attr_text"))) \
+            .withColumn("valid", F.col("reason").isNull())
+
+    def export_rows(self, run_day: bool = False, flag_duplicates: bool = True) -> DataFrame:
+        """Manifest rows plus the document text of each success, in one pass."""
+        src = self.per_recording
+        if run_day:
+            src = src.withColumn("run_day", F.to_date("uploaded_at"))
+        m = build_grouped_manifest(src, self.out_dir, "run_day" if run_day else None,
+                                   flag_duplicates, keep=("recs",))
+        text = docs.grouped_document_text(F.col("pwid"), F.col("recs"))
+        return m.withColumn("text", F.when(F.col("result") == "success", text)).drop("recs")
+
 
 def build_grouped_manifest(validation: DataFrame, out_dir: str,
                            run_key: str | None = None,
-                           flag_duplicates: bool = True) -> DataFrame:
+                           flag_duplicates: bool = True,
+                           keep: tuple[str, ...] = ()) -> DataFrame:
     """Success with id, hour label and path, or error with its reason.
 
     A pwid holding '/' would write outside the folder ('bad_pin'); a path that
@@ -119,7 +136,7 @@ def build_grouped_manifest(validation: DataFrame, out_dir: str,
         F.when(F.col("valid"), hour_label(F.col("first_minute"))).alias("timestamp"),
         F.when(F.col("valid"), grouped_output_path(
             out_dir, F.col("pwid"), F.col("first_minute"), F.col("path"))).alias("out_path"),
-        *([run_key] if run_key else []))
+        *([run_key] if run_key else []), *keep)
     keys = ["out_path"] + ([run_key] if run_key else [])
     same_name = F.count(F.when(F.col("valid"), F.lit(1))).over(Window.partitionBy(*keys))
     reason = (F.when(~F.col("valid"), F.col("reason"))
@@ -130,7 +147,7 @@ def build_grouped_manifest(validation: DataFrame, out_dir: str,
         "recording_id",
         F.when(F.col("reason").isNull(), F.lit("success")).otherwise(F.lit("error")).alias("result"),
         "pwid", "timestamp", F.col("out_path").alias("path"), "reason",
-        *([run_key] if run_key else []))
+        *([run_key] if run_key else []), *keep)
 
 
 # Queries over a folder holding the decoded tables.  Each takes the session

@@ -16,9 +16,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsefold.plans.export import _flat_rows, _grouped_rows
-from pulsefold.plans.flat import FlatJob, build_flat_manifest
-from pulsefold.plans.grouped import GroupedJob, build_grouped_manifest
+from pulsefold.plans.flat import FlatJob
+from pulsefold.plans.grouped import GroupedJob
 from pulsefold.schemas import RECORDINGS
 from pulsefold.session import local_path
 from pulsefold.sinks.files import write_named_files
@@ -31,12 +30,10 @@ def _batch_rows(batch: DataFrame, grouped_samples: DataFrame,
     ids = batch.select("recording_id")
     g = GroupedJob(batch, grouped_samples.join(ids, "recording_id", "left_semi"), out_dir=OUT)
     f = FlatJob(batch, flat_samples.join(ids, "recording_id", "left_semi"), out_dir=OUT)
-    gm = build_grouped_manifest(g.validation, OUT, flag_duplicates=False)
-    fm = build_flat_manifest(f.validation, OUT, flag_duplicates=False)
-    gr = _grouped_rows(g, gm).select(
+    gr = g.export_rows(flag_duplicates=False).select(
         "recording_id", F.lit("grouped").alias("layout"), "result",
         F.col("pwid").alias("device"), "path", "reason", "text")
-    fr = _flat_rows(f, fm).select(
+    fr = f.export_rows(flag_duplicates=False).select(
         "recording_id", F.lit("flat").alias("layout"), "result",
         F.col("device_id").alias("device"), "path", "reason", "text")
     rank = batch.select("recording_id", "uploaded_at")

@@ -101,3 +101,21 @@ def test_stream_equals_batch_and_restart(spark, scratch):
     got = stream_minutes.stream_grouped_minutes(spark, rec, landing, state)
     batch = grouped.GroupedJob(rec, samples).minutes
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in batch.collect())
+
+
+def test_export_manifest_and_files_match_queries(spark, scratch):
+    from pulsefold.plans import combined, flat
+    from tests.conftest import data_root
+    folder = os.path.join(data_root(), "sf0.01")
+    root = os.path.join(scratch, "g")
+    got = sorted(tuple(r) for r in export.export_grouped_documents(spark, folder, root).collect())
+    want = sorted(tuple(r) for r in grouped.grouped_manifest(spark, folder).collect())
+    assert got == want
+    got_f = sorted(tuple(r) for r in export.export_flat_documents(
+        spark, folder, os.path.join(scratch, "f")).collect())
+    assert got_f == sorted(tuple(r) for r in flat.flat_manifest(spark, folder).collect())
+    texts = {r.recording_id: json.loads(r.json) for r in combined.document_json(spark, folder).collect()}
+    for r in got:
+        if r[1] == "success":
+            with open(os.path.join(root, r[4]), encoding="utf-8") as fh:
+                assert json.loads(fh.read()) == texts[r[0]]
