@@ -11,5 +11,5 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
