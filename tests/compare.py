@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -30,6 +31,9 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.isoformat()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        # DuckDB dates arrive in pandas as midnight timestamps.
+        return v.isoformat() + "T00:00:00"
     if hasattr(v, "isoformat"):
         return v.isoformat()
     if hasattr(v, "item"):
