@@ -20,7 +20,7 @@ from pulsefold.plans.flat import FlatJob
 from pulsefold.plans.grouped import GroupedJob
 from pulsefold.schemas import RECORDINGS
 from pulsefold.session import local_path
-from pulsefold.sinks.files import write_named_files
+from pulsefold.sinks.files import ensure_registered, write_named_files
 
 OUT = "out"
 
@@ -81,6 +81,9 @@ def stream_export(spark: SparkSession, uploads_dir: str, grouped_samples: DataFr
                   flat_samples: DataFrame, state: str, files_per_batch: int = 1) -> DataFrame:
     """Drain the header files landed in ``uploads_dir``; documents go to
     ``<state>/files/out``.  Returns the manifest of every upload so far."""
+    # Batches run in a clone of this session taken at start, so the file
+    # writer must be registered before the stream starts.
+    ensure_registered(spark)
     uploads = (spark.readStream.schema(RECORDINGS)
                .option("maxFilesPerTrigger", files_per_batch).parquet(uploads_dir))
     q = (uploads.writeStream.option("checkpointLocation", f"{state}/progress")
