@@ -97,33 +97,6 @@ def flat_documents(valid: DataFrame, minutes: DataFrame) -> DataFrame:
         F.coalesce(F.col("data"), F.array().cast(empty)).alias("data"))
 
 
-def flat_documents_from_annotated(annotated: DataFrame) -> DataFrame:
-    """One document per valid flat recording from its annotated minute rows.
-
-    The annotated rows hold the rounded values (see ``flat.sparse_minutes``)
-    computed here; a recording whose rows hold no counted sample gets an
-    empty ``data`` array.
-    """
-    from pulsefold.operators.flat import sparse_minutes
-
-    valid = annotated.filter(F.col("reason").isNull())
-    counted = F.col("n_samples") > 0
-    vals = sparse_minutes(valid.withColumn("counted", F.coalesce(counted, F.lit(False))),
-                          keep=("device_id", "counted"))
-    rec = F.when(F.col("counted"), F.struct("minute", "heart_rate", "x", "y", "z", "step_count"))
-    grouped = vals.groupBy("recording_id", "device_id").agg(
-        F.sort_array(F.collect_list(rec)).alias("recs"))
-    return grouped.select(
-        "recording_id", F.col("device_id").alias("deviceid"),
-        F.lit(DEVICE_LABEL).alias("device"), metadata(FLAT_ACC_UNIT).alias("metadata"),
-        F.transform("recs", lambda r: F.struct(
-            iso_minute(r["minute"]).alias("timestamp"),
-            r["heart_rate"].alias("heart_rate"),
-            F.struct(r["x"].alias("x"), r["y"].alias("y"),
-                     r["z"].alias("z")).alias("acceleration"),
-            r["step_count"].alias("step_count"))).alias("data"))
-
-
 def grouped_records(recs: Column) -> Column:
     """Sorted (minute, heart_rate, step_count) structs as document records."""
     return F.transform(recs, lambda r: F.struct(

@@ -1,14 +1,14 @@
 """Operators of the flat layout, where all sensors share one clock.
 
 As in the grouped layout, raw rows are aggregated once on
-``(recording_id, minute)``; rows with an unusable time fall into the
-null-minute group, which still contributes the array lengths that the
-validation compares.
+``(recording_id, minute)``; rows with an unusable time fall into a group of
+their own, which still contributes the array lengths that the validation
+compares.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions.numeric import (
@@ -73,20 +73,13 @@ def recording_stats(stats: DataFrame) -> DataFrame:
         *[F.sum(f"{c}_len").alias(f"{c}_len") for c in FLAT_DATASETS])
 
 
-def with_recording_totals(stats: DataFrame) -> DataFrame:
-    """Minute statistics plus the recording's array lengths on every row."""
-    whole = Window.partitionBy("recording_id")
-    return stats.select(
-        "*", *[F.sum(f"{c}_len").over(whole).alias(f"rec_{c}_len") for c in FLAT_DATASETS])
-
-
-def reject_reason(prefix: str = "") -> Column:
+def reject_reason() -> Column:
     """The first rule a flat recording fails, or null."""
     datasets = F.col("datasets")
     missing = F.lit(False)
     for name in FLAT_DATASETS:
         missing = missing | ~has(datasets, name)
-    lengths = [F.coalesce(F.col(f"{prefix}{c}_len"), F.lit(0)) for c in FLAT_DATASETS]
+    lengths = [F.coalesce(F.col(f"{c}_len"), F.lit(0)) for c in FLAT_DATASETS]
     mismatch = F.greatest(*lengths) != F.least(*lengths)
     return (F.when(F.col("decode_error").isNotNull(), F.lit("decode_error"))
             .when(missing, F.lit("missing_dataset"))
@@ -99,35 +92,14 @@ def validate(inputs: DataFrame, rec_stats: DataFrame) -> DataFrame:
             .withColumn("valid", F.col("reason").isNull()))
 
 
-def annotate(inputs: DataFrame, totals: DataFrame) -> DataFrame:
-    """Input headers left-joined with their minute rows, with ``reason``.
+def rollup(stats: DataFrame, valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Unrounded per-minute values of valid recordings, observed minutes only.
 
-    A recording without any sample rows keeps one row with null statistics,
-    so it still gets a document (with no records) when it is valid.
+    ``valid`` holds one row per valid recording; ``keep`` names its columns
+    to carry onto the minutes.
     """
-    head = inputs.select("recording_id", "datasets", "decode_error", "attr_text", "path",
-                         "uploaded_at")
-    return head.join(totals, "recording_id", "left").withColumn(
-        "reason", reject_reason("rec_"))
-
-
-def per_recording(annotated: DataFrame) -> DataFrame:
-    """One row per input recording: reason, header fields and the sorted
-    minute records (empty for a valid recording without counted samples)."""
-    counted = F.col("reason").isNull() & F.coalesce(F.col("n_samples") > 0, F.lit(False))
-    vals = sparse_minutes(annotated.withColumn("counted", counted),
-                          keep=("reason", "attr_text", "path", "uploaded_at", "counted"))
-    rec = F.when(F.col("counted"), F.struct("minute", "heart_rate", "x", "y", "z", "step_count"))
-    return vals.groupBy("recording_id").agg(
-        F.max("reason").alias("reason"), F.max("attr_text").alias("attr_text"),
-        F.max("path").alias("path"), F.max("uploaded_at").alias("uploaded_at"),
-        F.sort_array(F.collect_list(rec)).alias("recs"))
-
-
-def rollup(annotated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Unrounded per-minute values of valid recordings, observed minutes only."""
-    observed = annotated.filter(F.col("reason").isNull() & (F.col("n_samples") > 0))
-    return observed.select(
+    observed = stats.filter(F.col("n_samples") > 0)
+    return observed.join(valid.select("recording_id", *keep), "recording_id").select(
         "recording_id", *keep, "minute", "hr_mean", "x_mean", "y_mean", "z_mean",
         "steps_sum", "n_samples")
 

@@ -3,14 +3,14 @@
 The plan aggregates raw samples once on ``(recording_id, minute)``.  That
 shuffle is balanced even when one recording holds a large share of all rows,
 and partial aggregation shrinks high-rate samples to one row per minute
-before anything crosses the network.  Everything keyed by recording alone
-(validation, spine bounds, documents) then works on minute rows, whose count
-per recording is bounded by its span.
+before anything crosses the network.  Per-recording totals come from a
+second, partially aggregated groupBy over those minute rows; the timeline is
+generated from the totals and joined back on (recording_id, minute).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions.numeric import nan_to_null, round_to_long
@@ -95,30 +95,7 @@ def recording_stats(stats: DataFrame) -> DataFrame:
     )
 
 
-def with_recording_totals(stats: DataFrame) -> DataFrame:
-    """Minute statistics plus, on every row, its recording's totals and the
-    next observed minute.
-
-    One shuffle by recording over minute rows (not samples) serves both the
-    validation totals and the gap filling, so the samples are scanned and
-    aggregated once.  A recording contributes at most one row per minute its
-    samples touch.
-    """
-    whole = Window.partitionBy("recording_id")
-    ordered = Window.partitionBy("recording_id").orderBy("minute")
-    acc_minute = F.when(F.col("acc_n") > 0, F.col("minute"))
-    return stats.select(
-        "*",
-        F.sum("hr_t_len").over(whole).alias("rec_hr_t_len"),
-        F.sum("hr_v_len").over(whole).alias("rec_hr_v_len"),
-        F.min(acc_minute).over(whole).alias("first_minute"),
-        F.max(acc_minute).over(whole).alias("last_minute"),
-        F.lead("minute").over(ordered).alias("next_minute"),
-    )
-
-
-def reject_reason(max_span_days: int = MAX_SPAN_DAYS, hr_t_len: str = "hr_t_len",
-                  hr_v_len: str = "hr_v_len") -> Column:
+def reject_reason(max_span_days: int = MAX_SPAN_DAYS) -> Column:
     """The first rule a grouped recording fails, or null.
 
     Expects the header columns joined with the recording's totals.
@@ -131,8 +108,8 @@ def reject_reason(max_span_days: int = MAX_SPAN_DAYS, hr_t_len: str = "hr_t_len"
         .when(~has(datasets, ACC_T), F.lit("missing_acc"))
         .when(has_hr & (~has(datasets, HEART_T) | ~has(datasets, HEART_V)),
               F.lit("incomplete_hr"))
-        .when(has_hr & (F.coalesce(F.col(hr_t_len), F.lit(0))
-                        != F.coalesce(F.col(hr_v_len), F.lit(0))),
+        .when(has_hr & (F.coalesce(F.col("hr_t_len"), F.lit(0))
+                        != F.coalesce(F.col("hr_v_len"), F.lit(0))),
               F.lit("length_mismatch"))
         .when(has(groups, STEPS) & ~has(datasets, STEPS_T), F.lit("incomplete_steps"))
         .when(F.col("first_minute").isNull(), F.lit("empty_acc"))
@@ -148,78 +125,32 @@ def validate(inputs: DataFrame, rec_stats: DataFrame,
             .withColumn("valid", F.col("reason").isNull()))
 
 
-def annotate(inputs: DataFrame, totals: DataFrame,
-             max_span_days: int = MAX_SPAN_DAYS) -> DataFrame:
-    """Minute rows of input recordings with header fields and ``reason``."""
-    head = inputs.select(
-        "recording_id", "groups", "datasets", "decode_error", "attr_kind", "attr_text",
-        "path", "uploaded_at")
-    return totals.join(head, "recording_id").withColumn(
-        "reason", reject_reason(max_span_days, "rec_hr_t_len", "rec_hr_v_len"))
-
-
-def per_recording(inputs: DataFrame, totals: DataFrame,
-                  max_span_days: int = MAX_SPAN_DAYS) -> DataFrame:
-    """One row per input recording: reason, header fields, first minute and
-    the sorted minute records of its timeline (empty unless valid).
+def spine(valid: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every minute from first to last accelerometer minute, both included.
 
-    Validation and documents come out of the same single pass over the
-    minute statistics, so an export scans the samples once.
-    """
-    head = inputs.select(
-        "recording_id", "groups", "decode_error", "datasets", "attr_kind", "attr_text",
-        "path", "uploaded_at")
-    a = head.join(totals, "recording_id", "left").withColumn(
-        "reason", reject_reason(max_span_days, "rec_hr_t_len", "rec_hr_v_len"))
-    one = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(1))
-    inside = (F.col("reason").isNull() & F.coalesce(F.col("n_timed") > 0, F.lit(False))
-              & (F.col("minute") >= F.col("first_minute"))
-              & (F.col("minute") <= F.col("last_minute")))
-    end = F.least(F.coalesce(F.col("next_minute") - one, F.col("last_minute")),
-                  F.col("last_minute"))
-    x = a.select("*", inside.alias("inside"), F.posexplode(
-        F.when(inside, F.sequence(F.col("minute"), end, one)).otherwise(F.array(F.col("minute")))
-    ).alias("k", "m"))
-    own = F.col("k") == 0
-    hr = F.when(has(F.col("groups"), HEART), round_to_long(
-        F.try_divide(F.when(own, F.col("hr_sum")), F.when(own, F.col("hr_n")))))
-    steps = F.when(has(F.col("groups"), STEPS),
-                   F.coalesce(F.when(own, F.col("step_n")), F.lit(0)).cast("long"))
-    rec = F.when(F.col("inside"), F.struct(F.col("m").alias("minute"), hr.alias("heart_rate"),
-                                           steps.alias("step_count")))
-    return x.groupBy("recording_id").agg(
-        F.max("reason").alias("reason"),
-        F.max("attr_kind").alias("attr_kind"), F.max("attr_text").alias("attr_text"),
-        F.max("path").alias("path"), F.max("uploaded_at").alias("uploaded_at"),
-        F.max("first_minute").alias("first_minute"),
-        F.sort_array(F.collect_list(rec)).alias("recs"))
-
-
-def timeline(annotated: DataFrame) -> DataFrame:
-    """Every minute from first to last accelerometer minute of valid recordings.
-
-    Each observed minute inside the span stands for itself and the empty
-    minutes up to the next observed one (or the span's end); gap minutes
-    carry null statistics.  No join with a generated spine is needed.
+    ``valid`` holds one row per valid recording with its bounds; ``carry``
+    names per-recording columns to keep on every minute.  A timeline has at
+    most 527,041 minutes (366 days), generated in the task of its recording
+    and then spread by the join on (recording_id, minute).
     """
     one = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(1))
-    inside = (F.col("reason").isNull() & (F.col("n_timed") > 0)
-              & (F.col("minute") >= F.col("first_minute"))
-              & (F.col("minute") <= F.col("last_minute")))
-    end = F.least(F.coalesce(F.col("next_minute") - one, F.col("last_minute")),
-                  F.col("last_minute"))
-    rows = annotated.filter(inside).select(
-        "recording_id", "path", "uploaded_at", "first_minute",
+    return valid.select(
+        "recording_id", *carry,
         has(F.col("groups"), HEART).alias("has_hr_group"),
         has(F.col("groups"), STEPS).alias("has_step_group"),
-        F.col("attr_kind"), F.col("attr_text"),
-        F.col("minute").alias("observed"), "acc_n", "hr_sum", "hr_n", "step_n",
-        F.posexplode(F.sequence(F.col("minute"), end, one)).alias("k", "minute"))
-    gap = F.col("k") > 0
-    return rows.select(
-        "recording_id", "minute", "path", "uploaded_at", "first_minute",
-        "has_hr_group", "has_step_group", "attr_kind", "attr_text",
-        *[F.when(~gap, F.col(c)).alias(c) for c in ("acc_n", "hr_sum", "hr_n", "step_n")])
+        F.explode(F.sequence("first_minute", "last_minute", one)).alias("minute"),
+    )
+
+
+def aligned(spine_df: DataFrame, stats: DataFrame) -> DataFrame:
+    """The timeline left-joined once with the minute statistics.
+
+    Minutes outside the timeline are dropped; gaps keep null statistics.
+    The statistics' minute key is never null, so no filter is pushed into
+    their aggregation.
+    """
+    observed = stats.select("recording_id", "minute", "acc_n", "hr_sum", "hr_n", "step_n")
+    return spine_df.join(observed, ["recording_id", "minute"], "left")
 
 
 def dense_minutes(aligned_df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

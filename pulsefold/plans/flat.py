@@ -11,7 +11,7 @@ from pulsefold.functions.identity import resolve_device_id
 from pulsefold.functions.paths import flat_output_path
 from pulsefold.operators import documents as docs
 from pulsefold.operators import flat as FL
-from pulsefold.session import use_utc
+from pulsefold.session import materialize, use_utc
 from pulsefold.sources.tables import read_flat_samples, read_recordings
 
 
@@ -34,7 +34,8 @@ class FlatJob:
 
     @cached_property
     def stats(self) -> DataFrame:
-        return FL.minute_stats(self.samples)
+        """Minute statistics, materialised: validation and minutes both read them."""
+        return materialize(FL.minute_stats(self.samples))
 
     @cached_property
     def rec_stats(self) -> DataFrame:
@@ -49,14 +50,9 @@ class FlatJob:
     def valid(self) -> DataFrame:
         return self.validation.filter(F.col("valid"))
 
-    @cached_property
-    def annotated(self) -> DataFrame:
-        a = FL.annotate(self.inputs, FL.with_recording_totals(self.stats))
-        return a.withColumn("device_id", resolve_device_id(F.col("attr_text")))
-
     @cached_property
     def rollup(self) -> DataFrame:
-        return FL.rollup(self.annotated)
+        return FL.rollup(self.stats, self.valid)
 
     @cached_property
     def minutes(self) -> DataFrame:
@@ -65,11 +61,7 @@ class FlatJob:
 
     def minutes_keeping(self, *cols: str) -> DataFrame:
         """The minute table plus per-recording columns (device_id, path, uploaded_at)."""
-        return FL.sparse_minutes(FL.rollup(self.annotated, keep=cols), keep=cols)
-
-    @cached_property
-    def documents(self) -> DataFrame:
-        return docs.flat_documents_from_annotated(self.annotated)
+        return FL.sparse_minutes(FL.rollup(self.stats, self.valid, keep=cols), keep=cols)
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -77,9 +69,22 @@ class FlatJob:
 
     @cached_property
     def per_recording(self) -> DataFrame:
-        p = FL.per_recording(self.annotated)
-        return p.withColumn("device_id", resolve_device_id(F.col("attr_text"))) \
-            .withColumn("valid", F.col("reason").isNull())
+        """Every input with its validation and its sorted minute records."""
+        recs = self.minutes.groupBy("recording_id").agg(F.sort_array(F.collect_list(
+            F.struct("minute", "heart_rate", "x", "y", "z", "step_count"))).alias("recs"))
+        empty = F.array().cast("array<struct<minute:timestamp,heart_rate:bigint,x:double,"
+                               "y:double,z:double,step_count:bigint>>")
+        return self.validation.join(recs, "recording_id", "left").withColumn(
+            "recs", F.when(F.col("valid"), F.coalesce(F.col("recs"), empty)))
+
+    @cached_property
+    def documents(self) -> DataFrame:
+        """One document per valid recording; no counted samples gives no records."""
+        return self.per_recording.filter(F.col("valid")).select(
+            "recording_id", F.col("device_id").alias("deviceid"),
+            F.lit(docs.DEVICE_LABEL).alias("device"),
+            docs.metadata(docs.FLAT_ACC_UNIT).alias("metadata"),
+            docs.flat_records(F.col("recs")).alias("data"))
 
     def export_rows(self, run_day: bool = False, flag_duplicates: bool = True) -> DataFrame:
         """Manifest rows plus the document text of each success, in one pass."""

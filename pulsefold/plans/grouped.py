@@ -23,7 +23,7 @@ from pulsefold.functions.time import (
 )
 from pulsefold.operators import documents as docs
 from pulsefold.operators import grouped as G
-from pulsefold.session import use_utc
+from pulsefold.session import materialize, use_utc
 from pulsefold.sources.tables import read_grouped_samples, read_recordings
 
 
@@ -48,7 +48,8 @@ class GroupedJob:
 
     @cached_property
     def stats(self) -> DataFrame:
-        return G.minute_stats(self.samples)
+        """Minute statistics, materialised: validation and timeline both read them."""
+        return materialize(G.minute_stats(self.samples))
 
     @cached_property
     def rec_stats(self) -> DataFrame:
@@ -63,27 +64,17 @@ class GroupedJob:
     def valid(self) -> DataFrame:
         return self.validation.filter(F.col("valid"))
 
-    @cached_property
-    def annotated(self) -> DataFrame:
-        """Minute statistics of input recordings with totals, header and reason."""
-        return G.annotate(self.inputs, G.with_recording_totals(self.stats), self.max_span_days)
-
     @cached_property
     def aligned(self) -> DataFrame:
         """The gap-free timeline of valid recordings with raw minute statistics."""
-        return G.timeline(self.annotated).withColumn(
-            "pwid", resolve_pin(F.col("attr_kind"), F.col("attr_text")))
+        carry = ("pwid", "path", "uploaded_at", "first_minute")
+        return G.aligned(G.spine(self.valid, carry), self.stats)
 
     @cached_property
     def minutes(self) -> DataFrame:
         """recording_id, minute, heart_rate, step_count."""
         return G.dense_minutes(self.aligned)
 
-    @cached_property
-    def observed(self) -> DataFrame:
-        """Minute statistics of valid recordings, unclipped, observed minutes only."""
-        return self.annotated.filter(F.col("reason").isNull() & (F.col("n_timed") > 0))
-
     @cached_property
     def minutes_with_pwid(self) -> DataFrame:
         """The minute table with each recording's pwid, for per-device views."""
@@ -94,6 +85,12 @@ class GroupedJob:
         (pwid, path, uploaded_at, first_minute, has_hr_group, has_step_group)."""
         return G.dense_minutes(self.aligned, keep=cols)
 
+    @cached_property
+    def observed(self) -> DataFrame:
+        """Minute statistics of valid recordings, unclipped, observed minutes only."""
+        return (self.stats.filter(F.col("n_timed") > 0)
+                .join(self.valid.select("recording_id"), "recording_id", "left_semi"))
+
     @cached_property
     def documents(self) -> DataFrame:
         return docs.grouped_documents_from_minutes(self.minutes_with_pwid)
@@ -105,9 +102,10 @@ class GroupedJob:
 
     @cached_property
     def per_recording(self) -> DataFrame:
-        p = G.per_recording(self.inputs, G.with_recording_totals(self.stats), self.max_span_days)
-        return p.withColumn("pwid", resolve_pin(F.col("attr_kind"), F.col("attr_text"))) \
-            .withColumn("valid", F.col("reason").isNull())
+        """Every input with its validation and its sorted minute records."""
+        recs = self.minutes.groupBy("recording_id").agg(F.sort_array(F.collect_list(
+            F.struct("minute", "heart_rate", "step_count"))).alias("recs"))
+        return self.validation.join(recs, "recording_id", "left")
 
     def export_rows(self, run_day: bool = False, flag_duplicates: bool = True) -> DataFrame:
         """Manifest rows plus the document text of each success, in one pass."""
