@@ -55,5 +55,9 @@ def materialize(df: DataFrame) -> DataFrame:
     is computed once, and a lost executor does not force recomputing its
     lineage.
     """
-    shared_dir(df.sparkSession)
+    spark = df.sparkSession
+    folder = shared_dir(spark)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
