@@ -70,16 +70,19 @@ def recording_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def heart_rate_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Maximal runs of timeline minutes without heart rate.
 
-    On the dense timeline a run is a set of null minutes whose minute index
-    minus their rank is constant.  The window covers one recording's null
-    minutes, at most the 527,041 minutes of a 366-day timeline.
+    A null minute starts a run unless the minute before it is also null;
+    runs are numbered by a running count of starts, computed in day blocks
+    so that no task holds a whole recording.
     """
     job = GroupedJob.from_folder(spark, folder)
     gaps = job.minutes_keeping("has_hr_group").filter(
-        F.col("has_hr_group") & F.col("heart_rate").isNull())
-    rank = F.row_number().over(Window.partitionBy("recording_id").orderBy("minute"))
-    run = gaps.withColumn("run", _epoch_min("minute") - rank)
-    return run.groupBy("recording_id", "run").agg(
+        F.col("has_hr_group") & F.col("heart_rate").isNull()).select(
+        "recording_id", "minute", _epoch_min("minute").alias("m"))
+    day = F.floor(F.col("m") / 1440)
+    gaps = with_prev_max(gaps, ["recording_id"], "m", "m", "prev", block=day)
+    gaps = gaps.withColumn("starts", F.col("prev").isNull() | (F.col("m") - F.col("prev") > 1))
+    gaps = with_running_count(gaps, ["recording_id"], "m", "starts", "run", block=day)
+    return gaps.groupBy("recording_id", "run").agg(
         F.min("minute").alias("gap_start"), F.max("minute").alias("gap_end"),
         F.count(F.lit(1)).alias("minutes")).drop("run")
 
