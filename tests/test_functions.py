@@ -53,3 +53,21 @@ def test_stem_keeps_leading_dots(spark):
     df = spark.createDataFrame([(n,) for n in (".hidden", "..a", "a.", "a.b.c", "...")], "n string")
     assert [r[0] for r in df.select(file_stem(F.col("n"))).collect()] == [
         ".hidden", "..a", "a", "a.b", "..."]
+
+
+def test_sample_minute_buckets_against_python(spark, sf001):
+    import datetime as dt
+    import math as m
+
+    from pulsefold.plans.grouped import sample_minute_buckets
+
+    epoch = dt.datetime(1970, 1, 1)
+    rows = sample_minute_buckets(spark, sf001).select("sample_time", "minute").collect()
+    raw = spark.read.parquet(f"{sf001}/grouped_samples.parquet").select("t").collect()
+    assert len(rows) == len(raw)
+    ts = sorted((r.t for r in raw if r.t is not None and not m.isnan(r.t)))
+    got = sorted((r.sample_time, r.minute) for r in rows if r.sample_time is not None)
+    assert len(got) == len(ts)
+    for t, (sample_time, minute) in zip(ts, got):
+        assert abs((sample_time - epoch).total_seconds() - t) <= 1e-6 + 1e-9 * abs(t)
+        assert minute == epoch + dt.timedelta(minutes=m.floor(t / 60))
