@@ -7,31 +7,27 @@ the next version.  Readers always see a complete version.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.plans.flat import FlatJob
 from pulsefold.plans.grouped import GroupedJob
-from pulsefold.session import fresh_dir, local_path
+from pulsefold.session import child_names, fresh_dir, path_exists
 
 GROUPED_COLS = ["path", "minute", "recording_id", "heart_rate", "step_count"]
 FLAT_COLS = ["path", "minute", "recording_id", "heart_rate", "x", "y", "z", "step_count"]
 
 
-def _versions(table: str) -> list[str]:
-    root = local_path(table)
-    if not os.path.isdir(root):
-        return []
-    done = [d for d in os.listdir(root)
-            if d.startswith("v") and os.path.exists(os.path.join(root, d, "_SUCCESS"))]
+def _versions(spark: SparkSession, table: str) -> list[str]:
+    """Complete versions of the table, oldest first."""
+    done = [d for d in child_names(spark, table)
+            if d.startswith("v") and path_exists(spark, f"{table}/{d}/_SUCCESS")]
     return sorted(done)
 
 
 def read_minute_table(spark: SparkSession, table: str) -> DataFrame | None:
     """The newest complete version of a stored minute table, or None."""
-    versions = _versions(table)
+    versions = _versions(spark, table)
     return spark.read.parquet(f"{table}/{versions[-1]}") if versions else None
 
 
@@ -54,7 +50,7 @@ def merge_minutes(spark: SparkSession, table: str, updates: DataFrame) -> DataFr
     winners = rows.groupBy("path").agg(F.max(rank).alias("w")).select(
         "path", F.col("w.recording_id").alias("recording_id"))
     merged = rows.join(winners, ["path", "recording_id"], "left_semi")
-    versions = _versions(table)
+    versions = _versions(spark, table)
     nxt = f"v{(int(versions[-1][1:]) + 1) if versions else 0:06d}"
     merged.write.mode("overwrite").parquet(f"{table}/{nxt}")
     return spark.read.parquet(f"{table}/{nxt}")

@@ -11,15 +11,13 @@ restart rewrites the same batch folders and the same files.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.plans.flat import FlatJob
 from pulsefold.plans.grouped import GroupedJob
 from pulsefold.schemas import RECORDINGS
-from pulsefold.session import local_path
+from pulsefold.session import path_exists
 from pulsefold.sinks.files import ensure_registered, write_named_files
 
 OUT = "out"
@@ -54,7 +52,7 @@ def _exporter(spark: SparkSession, grouped_samples: DataFrame, flat_samples: Dat
             F.col("recording_id") == F.col("w.recording_id")).drop("w")
         # ... unless an earlier batch already wrote a later upload there.
         written_dir = f"{state}/written"
-        if os.path.isdir(local_path(written_dir)):
+        if path_exists(spark, written_dir):
             earlier = (spark.read.parquet(written_dir).filter(F.col("batch_id") < batch_id)
                        .groupBy("path").agg(F.max(F.struct("uploaded_at", "recording_id")).alias("e")))
             winners = winners.join(earlier, "path", "left").filter(
