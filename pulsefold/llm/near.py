@@ -7,7 +7,7 @@ from math import ceil, log2
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsefold.llm.common import stored, table
@@ -98,9 +98,12 @@ def _candidates(heads: DataFrame) -> DataFrame:
     quote a common passage share too little or only frequent shingles.
     """
     shown = heads.select("doc_id", "n", F.explode("head").alias("token"))
-    lists = shown.groupBy("token").agg(F.count(F.lit(1)).alias("df"), F.min("doc_id").alias("first")).where("df > 1")
+    # Frequency and first document come from one shuffle of the rows; a long list spills to disk.
+    same = Window.partitionBy("token")
+    listed = shown.select("doc_id", "n", F.count(F.lit(1)).over(same).alias("df"),
+                          F.min("doc_id").over(same).alias("first")).where("df > 1")
     least = F.ceil(F.col("n") * F.lit(SHARED) - 1e-6).cast("int")
-    shared = (shown.join(lists, "token").groupBy("doc_id", "n")
+    shared = (listed.groupBy("doc_id", "n")
               .agg(F.sort_array(F.collect_list(F.struct("df", "first"))).alias("lists"))
               .where(F.size("lists") >= least))
     rarest = F.slice("lists", 1, F.size("lists") - F.greatest(least, F.lit(1)) + 1)
