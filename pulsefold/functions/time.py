@@ -8,22 +8,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Seconds of 0001-01-01T00:01:00Z and 9999-12-31T23:59:59Z: the range a
-# Spark timestamp can hold, less the first minute, which groups samples
-# without a usable time.  Times outside it have no minute.
-_MIN_EPOCH = -62135596740.0
-_MAX_EPOCH = 253402300799.0
+# About the greatest distance from 1970, in seconds, that a timestamp can hold.
+# Times further away, as broken clocks write them, count as this far away.
+_FURTHEST = 9.2e12
 
 
 def valid_time(t: Column) -> Column:
-    """True for a usable epoch-seconds value: not null, not NaN, in range."""
-    return (t.isNotNull() & ~F.isnan(t)
-            & (t >= F.lit(_MIN_EPOCH)) & (t <= F.lit(_MAX_EPOCH)))
+    """True for a usable epoch-seconds value: neither null nor NaN."""
+    return t.isNotNull() & ~F.isnan(t)
+
+
+def _held(t: Column) -> Column:
+    return F.greatest(F.least(t, F.lit(_FURTHEST)), F.lit(-_FURTHEST))
 
 
 def epoch_to_timestamp(t: Column) -> Column:
     """Epoch seconds, possibly fractional, to a timestamp; null if unusable."""
-    return F.when(valid_time(t), F.timestamp_seconds(t))
+    return F.when(valid_time(t), F.timestamp_seconds(_held(t)))
 
 
 def minute_of(t: Column) -> Column:
@@ -33,8 +34,9 @@ def minute_of(t: Column) -> Column:
     may already be rounded to microseconds, so 59.9999999 stays in minute 0
     and 60.0 opens minute 1.
     """
-    m = F.floor(t / F.lit(60.0))
-    m = F.when(m * F.lit(60) > t, m - F.lit(1)).otherwise(m)
+    held = _held(t)
+    m = F.floor(held / F.lit(60.0))
+    m = F.when(m * F.lit(60) > held, m - F.lit(1)).otherwise(m)
     return F.when(valid_time(t), F.timestamp_seconds(m * F.lit(60)))
 
 

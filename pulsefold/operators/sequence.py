@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 BLOCK = 1 << 20
 
 
-def _blocked(df: DataFrame, order: str, block: int | Column) -> DataFrame:
+def _blocked(df: DataFrame, order: str | list[str], block: int | Column) -> DataFrame:
     b = block if isinstance(block, Column) else F.floor(F.col(order) / F.lit(block))
     return df.withColumn("_blk", b)
 
 
-def with_prev_max(df: DataFrame, keys: list[str], order: str, value: str,
+def with_prev_max(df: DataFrame, keys: list[str], order: str | list[str], value: str,
                   out: str, block: int | Column = BLOCK) -> DataFrame:
     """Adds ``out``: the greatest non-null ``value`` of earlier rows by ``order``."""
     d = _blocked(df, order, block)
@@ -34,7 +34,7 @@ def with_prev_max(df: DataFrame, keys: list[str], order: str, value: str,
             .drop("_blk", "_before"))
 
 
-def with_prev_value(df: DataFrame, keys: list[str], order: str, value: str,
+def with_prev_value(df: DataFrame, keys: list[str], order: str | list[str], value: str,
                     out: str, block: int | Column = BLOCK) -> DataFrame:
     """Adds ``out``: ``value`` of the nearest earlier row (by ``order``) that has one."""
     d = _blocked(df, order, block)
@@ -50,7 +50,7 @@ def with_prev_value(df: DataFrame, keys: list[str], order: str, value: str,
             .drop("_blk", "_before"))
 
 
-def with_running_count(df: DataFrame, keys: list[str], order: str, flag: str,
+def with_running_count(df: DataFrame, keys: list[str], order: str | list[str], flag: str,
                        out: str, block: int | Column = BLOCK) -> DataFrame:
     """Adds ``out``: the number of true ``flag`` rows up to and including this row."""
     d = _blocked(df, order, block)

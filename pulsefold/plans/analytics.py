@@ -124,14 +124,14 @@ def activity_profile_clusters(spark: SparkSession, folder: str, k: int = 4,
 
 
 def heart_rate_outlier_model(spark: SparkSession, folder: str,
-                             threshold: float = 4.0, min_minutes: int = 30) -> DataFrame:
+                             threshold: float = 4.0) -> DataFrame:
     """Each watch's normal minute heart rate by hour of day, and deviations.
 
     The model per (pwid, hour of day) is the median and the median absolute
     deviation of that watch's minute heart rates, both as approximate
     percentiles.  A minute is an outlier when its robust z-score,
-    |hr - median| / (1.4826 * MAD), exceeds ``threshold`` and the model rests
-    on at least ``min_minutes`` minutes.  Returns every minute with heart
+    |hr - median| / (1.4826 * MAD), exceeds ``threshold``; the spread counts
+    as 1 bpm at least.  ``n_minutes`` tells how many minutes the model rests on.  Returns every minute with heart
     rate, its baseline and its flag.
     """
     job = GroupedJob.from_folder(spark, folder)
@@ -153,5 +153,4 @@ def heart_rate_outlier_model(spark: SparkSession, folder: str,
         "pwid", "recording_id", "minute", "hour_of_day", "heart_rate",
         F.col("median_hr").cast("double").alias("baseline"), F.col("mad").cast("double"),
         "n_minutes", "z",
-        ((F.abs(F.col("z")) > F.lit(threshold)) & (F.col("n_minutes") >= min_minutes))
-        .alias("is_outlier"))
+        (F.abs(F.col("z")) > F.lit(threshold)).alias("is_outlier"))

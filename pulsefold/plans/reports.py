@@ -411,10 +411,11 @@ def recording_chains(spark: SparkSession, folder: str, max_gap_minutes: int = 10
     r = _ranges(job).select("*", F.unix_seconds("first_minute").alias("f"),
                             F.unix_seconds("last_minute").alias("l"))
     day = F.floor(F.col("f") / F.lit(86400))
-    r = with_prev_max(r, ["pwid"], "f", "l", "prev_end", block=day)
+    order = ["f", "recording_id"]  # recordings that start together keep one order
+    r = with_prev_max(r, ["pwid"], order, "l", "prev_end", block=day)
     r = r.withColumn("starts", F.col("prev_end").isNull()
                      | (F.col("f") > F.col("prev_end") + F.lit(max_gap_minutes * MINUTE)))
-    r = with_running_count(r, ["pwid"], "f", "starts", "chain", block=day)
+    r = with_running_count(r, ["pwid"], order, "starts", "chain", block=day)
     chains = r.groupBy("pwid", "chain").agg(
         F.min("recording_id").alias("chain_id"),
         F.min("first_minute").alias("chain_start"),

@@ -71,3 +71,11 @@ def test_sample_minute_buckets_against_python(spark, sf001):
     for t, (sample_time, minute) in zip(ts, got):
         assert abs((sample_time - epoch).total_seconds() - t) <= 1e-6 + 1e-9 * abs(t)
         assert minute == epoch + dt.timedelta(minutes=m.floor(t / 60))
+
+
+def test_distant_times_keep_a_minute(spark):
+    """A clock in milliseconds must not make its samples vanish."""
+    from pulsefold.functions.time import minute_of
+    t = spark.createDataFrame([(1.7e12,), (1e300,), (-1e300,), (float("inf"),), (float("nan"),), (None,)], "t double")
+    seen = [r[0] for r in t.select(F.unix_seconds(minute_of(F.col("t")))).collect()]
+    assert seen[0] == 1.7e12 // 60 * 60 and None not in seen[:4] and seen[4:] == [None, None]
