@@ -37,6 +37,12 @@ def grouped_output_path(out_dir: str, pwid: Column, first_minute: Column,
                     file_stem(base_name(path)), F.lit(".json"))
 
 
+def named_output_path(output: Column, pwid: Column, first_minute: Column) -> Column:
+    """A requested output path with ``<pwid>_<yyyyMMdd-HH0000>_`` before its file name."""
+    return F.concat(F.regexp_extract(output, r"(?s)^(.*/)?", 1), pwid, F.lit("_"),
+                    hour_stamp(first_minute), F.lit("_"), base_name(output))
+
+
 def flat_output_path(out_dir: str, path: Column) -> Column:
     """``<out>/<base name with every .hdf5 replaced by .json>``."""
     return F.concat(F.lit(out_dir.rstrip("/") + "/"),

@@ -7,7 +7,7 @@ layout, whose timelines are capped at 366 days.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.functions.time import iso_minute
@@ -22,6 +22,15 @@ GROUPED_ACC_UNIT = "mg"
 FLAT_ACC_UNIT = "m/s2"
 
 
+def name_uses(path: str, valid: Column, row_id: str, *run: str) -> Column:
+    """How many valid rows (of one ``run``) would write a row's path.
+
+    Invalid rows have no path; their id keeps them from meeting in one task.
+    """
+    same = Window.partitionBy(path, *run, F.when(~valid, F.col(row_id)))
+    return F.count(F.when(valid, F.lit(1))).over(same)
+
+
 def metadata(acceleration_unit: str) -> Column:
     return F.struct(
         F.lit(DOC_VERSION).alias("version"),
@@ -31,38 +40,10 @@ def metadata(acceleration_unit: str) -> Column:
     )
 
 
-def grouped_record_arrays(minutes: DataFrame) -> DataFrame:
-    """Per recording, its minute records ascending by minute."""
-    recs = F.sort_array(F.collect_list(F.struct("minute", "heart_rate", "step_count")))
-    return minutes.groupBy("recording_id").agg(recs.alias("recs")).select(
-        "recording_id",
-        F.transform("recs", lambda r: F.struct(
-            iso_minute(r["minute"]).alias("timestamp"),
-            r["heart_rate"].alias("heart_rate"),
-            r["step_count"].alias("step_count"))).alias("data"))
-
-
-def flat_record_arrays(minutes: DataFrame) -> DataFrame:
-    recs = F.sort_array(F.collect_list(
-        F.struct("minute", "heart_rate", "x", "y", "z", "step_count")))
-    return minutes.groupBy("recording_id").agg(recs.alias("recs")).select(
-        "recording_id",
-        F.transform("recs", lambda r: F.struct(
-            iso_minute(r["minute"]).alias("timestamp"),
-            r["heart_rate"].alias("heart_rate"),
-            F.struct(r["x"].alias("x"), r["y"].alias("y"),
-                     r["z"].alias("z")).alias("acceleration"),
-            r["step_count"].alias("step_count"))).alias("data"))
-
-
-def grouped_documents(valid: DataFrame, minutes: DataFrame) -> DataFrame:
-    """``valid`` carries recording_id and pwid of each valid recording."""
-    arrays = grouped_record_arrays(minutes)
-    empty = "array<struct<timestamp:string,heart_rate:bigint,step_count:bigint>>"
-    return valid.select("recording_id", "pwid").join(arrays, "recording_id", "left").select(
-        "recording_id", "pwid", F.lit(DEVICE_LABEL).alias("device"),
-        metadata(GROUPED_ACC_UNIT).alias("metadata"),
-        F.coalesce(F.col("data"), F.array().cast(empty)).alias("data"))
+def with_text(manifest: DataFrame, texts: DataFrame) -> DataFrame:
+    """Manifest rows with their number of minutes and the document text of each success."""
+    return (manifest.join(texts, "recording_id", "left")
+            .withColumn("text", F.when(F.col("result") == "success", F.col("text"))))
 
 
 def grouped_documents_from_minutes(minutes: DataFrame) -> DataFrame:
@@ -74,27 +55,7 @@ def grouped_documents_from_minutes(minutes: DataFrame) -> DataFrame:
     recs = F.sort_array(F.collect_list(F.struct("minute", "heart_rate", "step_count")))
     return minutes.groupBy("recording_id", "pwid").agg(recs.alias("recs")).select(
         "recording_id", "pwid", F.lit(DEVICE_LABEL).alias("device"),
-        metadata(GROUPED_ACC_UNIT).alias("metadata"),
-        F.transform("recs", lambda r: F.struct(
-            iso_minute(r["minute"]).alias("timestamp"),
-            r["heart_rate"].alias("heart_rate"),
-            r["step_count"].alias("step_count"))).alias("data"))
-
-
-def flat_documents(valid: DataFrame, minutes: DataFrame) -> DataFrame:
-    """``valid`` carries recording_id and device_id of each valid recording.
-
-    A recording without counted samples gets an empty ``data`` array.
-    """
-    arrays = flat_record_arrays(minutes)
-    empty = ("array<struct<timestamp:string,heart_rate:bigint,"
-             "acceleration:struct<x:double,y:double,z:double>,step_count:bigint>>")
-    return valid.select("recording_id", "device_id").join(
-        arrays, "recording_id", "left").select(
-        "recording_id", F.col("device_id").alias("deviceid"),
-        F.lit(DEVICE_LABEL).alias("device"),
-        metadata(FLAT_ACC_UNIT).alias("metadata"),
-        F.coalesce(F.col("data"), F.array().cast(empty)).alias("data"))
+        metadata(GROUPED_ACC_UNIT).alias("metadata"), grouped_records(F.col("recs")).alias("data"))
 
 
 def grouped_records(recs: Column) -> Column:

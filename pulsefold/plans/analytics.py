@@ -16,6 +16,7 @@ from pulsefold.functions.time import minute_of
 from pulsefold.operators import grouped as G
 from pulsefold.plans.combined import daily_steps_all_layouts
 from pulsefold.plans.grouped import GroupedJob
+from pulsefold.session import materialize
 
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 PERCENTILE_ACCURACY = 10000
@@ -127,24 +128,24 @@ def heart_rate_outlier_model(spark: SparkSession, folder: str,
                              threshold: float = 4.0) -> DataFrame:
     """Each watch's normal minute heart rate by hour of day, and deviations.
 
-    The model per (pwid, hour of day) is the median and the median absolute
-    deviation of that watch's minute heart rates, both as approximate
-    percentiles.  A minute is an outlier when its robust z-score,
+    The model per (pwid, hour of day) is the median of that watch's minute
+    heart rates and their median absolute deviation.  Heart rates are whole
+    numbers, so both come from counts per rate, which stay small for the
+    busiest watch.  A minute is an outlier when its robust z-score,
     |hr - median| / (1.4826 * MAD), exceeds ``threshold``; the spread counts
-    as 1 bpm at least.  ``n_minutes`` tells how many minutes the model rests on.  Returns every minute with heart
-    rate, its baseline and its flag.
+    as 1 bpm at least.  ``n_minutes`` tells how many minutes the model rests
+    on.  Returns every minute with heart rate, its baseline and its flag.
     """
     job = GroupedJob.from_folder(spark, folder)
-    m = (job.minutes_with_pwid.filter(F.col("heart_rate").isNotNull())
-         .filter(F.col("pwid") != F.lit(INVALID_PIN))
-         .withColumn("hour_of_day", F.hour("minute")))
+    m = materialize(job.minutes_with_pwid.filter(F.col("heart_rate").isNotNull())
+                    .filter(F.col("pwid") != F.lit(INVALID_PIN))
+                    .withColumn("hour_of_day", F.hour("minute")))
     keys = ["pwid", "hour_of_day"]
-    med = m.groupBy(*keys).agg(
-        F.percentile_approx("heart_rate", 0.5, PERCENTILE_ACCURACY).alias("median_hr"),
-        F.count(F.lit(1)).alias("n_minutes"))
-    dev = m.join(med, keys).withColumn("absdev", F.abs(F.col("heart_rate") - F.col("median_hr")))
-    mad = dev.groupBy(*keys).agg(
-        F.percentile_approx("absdev", 0.5, PERCENTILE_ACCURACY).alias("mad"))
+    rates = m.groupBy(*keys, "heart_rate").agg(F.count(F.lit(1)).alias("n"))
+    med = rates.groupBy(*keys).agg(F.percentile("heart_rate", 0.5, F.col("n")).alias("median_hr"),
+                                   F.sum("n").alias("n_minutes"))
+    mad = rates.join(med, keys).groupBy(*keys).agg(
+        F.percentile(F.abs(F.col("heart_rate") - F.col("median_hr")), 0.5, F.col("n")).alias("mad"))
     model = med.join(mad, keys)
     scale = F.greatest(F.col("mad") * F.lit(1.4826), F.lit(1.0))
     scored = m.join(model, keys).withColumn(

@@ -10,7 +10,7 @@ from pulsefold.functions.time import iso_minute
 from pulsefold.operators.documents import document_json as to_json_text
 from pulsefold.plans.flat import FlatJob
 from pulsefold.plans.grouped import GroupedJob
-from pulsefold.session import use_utc
+from pulsefold.session import fresh_dir, use_utc
 from pulsefold.sources.tables import (
     read_flat_samples,
     read_grouped_samples,
@@ -141,13 +141,15 @@ def manifest_summary(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def quarantine_rejected(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected inputs of either layout with their storage facts."""
+def quarantine_rejected(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Writes rejected inputs of either layout, with their storage facts, to ``table``."""
+    table = table or fresh_dir(spark, "quarantine")
     rec = read_recordings(spark, folder)
     bad = manifests(spark, folder).filter(F.col("result") == "error")
-    return bad.select("recording_id", "layout", "reason").join(
-        rec.select("recording_id", "path", "size_bytes", "uploaded_at", "decode_error"),
-        "recording_id")
+    (bad.select("recording_id", "layout", "reason")
+     .join(rec.select("recording_id", "path", "size_bytes", "uploaded_at", "decode_error"), "recording_id")
+     .write.mode("overwrite").parquet(table))
+    return spark.read.parquet(table)
 
 
 def recordings_per_device(spark: SparkSession, folder: str) -> DataFrame:

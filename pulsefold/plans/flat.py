@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.functions.identity import resolve_device_id
@@ -18,10 +18,11 @@ from pulsefold.sources.tables import read_flat_samples, read_recordings
 class FlatJob:
     """Flat pipeline over a header table and a wide sample table."""
 
-    def __init__(self, recordings: DataFrame, samples: DataFrame, out_dir: str = "out"):
+    def __init__(self, recordings: DataFrame, samples: DataFrame, out_dir: str = "out",
+                 out_path: Column | None = None):
         self.recordings = recordings
         self.samples = samples
-        self.out_dir = out_dir
+        self.out_path = out_path if out_path is not None else flat_output_path(out_dir, F.col("path"))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kw) -> "FlatJob":
@@ -65,7 +66,7 @@ class FlatJob:
 
     @cached_property
     def manifest(self) -> DataFrame:
-        return build_flat_manifest(self.validation, self.out_dir)
+        return build_flat_manifest(self.validation, self.out_path)
 
     @cached_property
     def per_recording(self) -> DataFrame:
@@ -86,37 +87,36 @@ class FlatJob:
             docs.metadata(docs.FLAT_ACC_UNIT).alias("metadata"),
             docs.flat_records(F.col("recs")).alias("data"))
 
+    @cached_property
+    def texts(self) -> DataFrame:
+        """Each valid recording's document as JSON text, with its number of minutes."""
+        return self.per_recording.filter(F.col("valid")).select(
+            "recording_id", F.size("recs").cast("long").alias("minutes"),
+            docs.flat_document_text(F.col("device_id"), F.col("recs")).alias("text"))
+
     def export_rows(self, run_day: bool = False, flag_duplicates: bool = True) -> DataFrame:
-        """Manifest rows plus the document text of each success, in one pass."""
-        src = self.per_recording
-        if run_day:
-            src = src.withColumn("run_day", F.to_date("uploaded_at"))
-        m = build_flat_manifest(src, self.out_dir, "run_day" if run_day else None,
-                                flag_duplicates, keep=("recs",))
-        text = docs.flat_document_text(F.col("device_id"), F.col("recs"))
-        return m.withColumn("text", F.when(F.col("result") == "success", text)).drop("recs")
+        """Manifest rows, and the document text of each success."""
+        src = self.validation.withColumn("run_day", F.to_date("uploaded_at")) if run_day else self.validation
+        m = build_flat_manifest(src, self.out_path, "run_day" if run_day else None, flag_duplicates)
+        return docs.with_text(m, self.texts)
 
 
-def build_flat_manifest(validation: DataFrame, out_dir: str,
+def build_flat_manifest(validation: DataFrame, out_path: Column,
                         run_key: str | None = None,
-                        flag_duplicates: bool = True,
-                        keep: tuple[str, ...] = ()) -> DataFrame:
+                        flag_duplicates: bool = True) -> DataFrame:
     """Success with device and output path, or error with its reason."""
+    run = [run_key] if run_key else []
     v = validation.select(
-        "recording_id", "device_id", "valid", "reason", "uploaded_at",
-        F.col("path").alias("input_path"),
-        F.when(F.col("valid"), flat_output_path(out_dir, F.col("path"))).alias("out_path"),
-        *([run_key] if run_key else []), *keep)
-    keys = ["out_path"] + ([run_key] if run_key else [])
-    same_name = F.count(F.when(F.col("valid"), F.lit(1))).over(Window.partitionBy(*keys))
+        "recording_id", "device_id", "valid", "reason", F.col("path").alias("input_path"), *run,
+        F.when(F.col("valid"), out_path).alias("out_path"))
     reason = F.when(~F.col("valid"), F.col("reason"))
     if flag_duplicates:
-        reason = reason.when(same_name > 1, F.lit("duplicate_name"))
+        uses = docs.name_uses("out_path", F.col("valid"), "recording_id", *run)
+        reason = reason.when(uses > 1, F.lit("duplicate_name"))
     return v.withColumn("reason", reason).select(
         "recording_id",
         F.when(F.col("reason").isNull(), F.lit("success")).otherwise(F.lit("error")).alias("result"),
-        "device_id", "input_path", F.col("out_path").alias("path"), "reason",
-        *([run_key] if run_key else []), *keep)
+        "device_id", "input_path", F.col("out_path").alias("path"), "reason", *run)
 
 
 def downsample_flat(spark: SparkSession, folder: str) -> DataFrame:

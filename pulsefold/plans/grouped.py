@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.functions.identity import resolve_pin
@@ -31,10 +31,13 @@ class GroupedJob:
     """Grouped pipeline over a header table and a long sample table."""
 
     def __init__(self, recordings: DataFrame, samples: DataFrame,
-                 out_dir: str = "out", max_span_days: int = G.MAX_SPAN_DAYS):
+                 out_dir: str = "out", max_span_days: int = G.MAX_SPAN_DAYS,
+                 out_path: Column | None = None):
         self.recordings = recordings
         self.samples = samples
-        self.out_dir = out_dir
+        # Where a recording's document goes, from the columns of ``validation``.
+        self.out_path = out_path if out_path is not None else grouped_output_path(
+            out_dir, F.col("pwid"), F.col("first_minute"), F.col("path"))
         self.max_span_days = max_span_days
 
     @classmethod
@@ -98,30 +101,30 @@ class GroupedJob:
     @cached_property
     def manifest(self) -> DataFrame:
         """One status row per input; see ``grouped_manifest``."""
-        return build_grouped_manifest(self.validation, self.out_dir)
+        return build_grouped_manifest(self.validation, self.out_path)
 
     @cached_property
-    def per_recording(self) -> DataFrame:
-        """Every input with its validation and its sorted minute records."""
-        recs = self.minutes.groupBy("recording_id").agg(F.sort_array(F.collect_list(
-            F.struct("minute", "heart_rate", "step_count"))).alias("recs"))
-        return self.validation.join(recs, "recording_id", "left")
+    def texts(self) -> DataFrame:
+        """Each valid recording's document as JSON text, with its number of minutes."""
+        recs = F.sort_array(F.collect_list(F.struct("minute", "heart_rate", "step_count")))
+        return (self.minutes_with_pwid.groupBy("recording_id", "pwid").agg(recs.alias("recs"))
+                .select("recording_id", F.size("recs").cast("long").alias("minutes"),
+                        docs.grouped_document_text(F.col("pwid"), F.col("recs")).alias("text")))
 
     def export_rows(self, run_day: bool = False, flag_duplicates: bool = True) -> DataFrame:
-        """Manifest rows plus the document text of each success, in one pass."""
-        src = self.per_recording
-        if run_day:
-            src = src.withColumn("run_day", F.to_date("uploaded_at"))
-        m = build_grouped_manifest(src, self.out_dir, "run_day" if run_day else None,
-                                   flag_duplicates, keep=("recs",))
-        text = docs.grouped_document_text(F.col("pwid"), F.col("recs"))
-        return m.withColumn("text", F.when(F.col("result") == "success", text)).drop("recs")
+        """Manifest rows, and the document text of each success.
 
+        Names are compared before the documents are joined, so only ids and
+        paths are shuffled for that.
+        """
+        src = self.validation.withColumn("run_day", F.to_date("uploaded_at")) if run_day else self.validation
+        m = build_grouped_manifest(src, self.out_path, "run_day" if run_day else None, flag_duplicates)
+        return docs.with_text(m, self.texts)
 
-def build_grouped_manifest(validation: DataFrame, out_dir: str,
+
+def build_grouped_manifest(validation: DataFrame, out_path: Column,
                            run_key: str | None = None,
-                           flag_duplicates: bool = True,
-                           keep: tuple[str, ...] = ()) -> DataFrame:
+                           flag_duplicates: bool = True) -> DataFrame:
     """Success with id, hour label and path, or error with its reason.
 
     A pwid holding '/' would write outside the folder ('bad_pin'); a path that
@@ -129,23 +132,20 @@ def build_grouped_manifest(validation: DataFrame, out_dir: str,
     no silent overwrite happens.  ``run_key`` limits that comparison to rows
     of one run.
     """
+    run = [run_key] if run_key else []
     v = validation.select(
-        "recording_id", "pwid", "valid", "reason", "path", "uploaded_at",
+        "recording_id", "pwid", "valid", "reason", *run,
         F.when(F.col("valid"), hour_label(F.col("first_minute"))).alias("timestamp"),
-        F.when(F.col("valid"), grouped_output_path(
-            out_dir, F.col("pwid"), F.col("first_minute"), F.col("path"))).alias("out_path"),
-        *([run_key] if run_key else []), *keep)
-    keys = ["out_path"] + ([run_key] if run_key else [])
-    same_name = F.count(F.when(F.col("valid"), F.lit(1))).over(Window.partitionBy(*keys))
+        F.when(F.col("valid"), out_path).alias("out_path"))
     reason = (F.when(~F.col("valid"), F.col("reason"))
               .when(F.col("pwid").contains("/"), F.lit("bad_pin")))
     if flag_duplicates:
-        reason = reason.when(same_name > 1, F.lit("duplicate_name"))
+        uses = docs.name_uses("out_path", F.col("valid"), "recording_id", *run)
+        reason = reason.when(uses > 1, F.lit("duplicate_name"))
     return v.withColumn("reason", reason).select(
         "recording_id",
         F.when(F.col("reason").isNull(), F.lit("success")).otherwise(F.lit("error")).alias("result"),
-        "pwid", "timestamp", F.col("out_path").alias("path"), "reason",
-        *([run_key] if run_key else []), *keep)
+        "pwid", "timestamp", F.col("out_path").alias("path"), "reason", *run)
 
 
 # Queries over a folder holding the decoded tables.  Each takes the session

@@ -366,37 +366,32 @@ def reupload_minute_changes(spark: SparkSession, folder: str) -> DataFrame:
 # Recordings of one watch that overlap or follow each other.
 
 def _ranges(job: GroupedJob) -> DataFrame:
-    """Minute range of each recording with a timeline and a usable pwid."""
-    return (job.minutes_with_pwid.filter(F.col("pwid") != F.lit(INVALID_PIN))
-            .groupBy("recording_id", "pwid")
-            .agg(F.min("minute").alias("first_minute"), F.max("minute").alias("last_minute")))
+    """Minute range of each valid recording with a usable pwid."""
+    return (job.valid.filter(F.col("pwid") != F.lit(INVALID_PIN))
+            .select("recording_id", "pwid", "first_minute", "last_minute"))
 
 
 def overlapping_recordings(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of one watch's recordings whose timelines share a minute.
 
-    Each range is cut into the hours it covers and ranges meet only inside a
-    shared (pwid, hour); a pair is emitted from the hour holding the start of
-    its overlap, so no pair appears twice and ranges that share no hour are
-    never compared.
+    Two ranges overlap where the later one starts inside the earlier one.  The
+    earlier range is cut into the hours it covers and the later one looked up
+    by the hour of its start, so every pair meets once.
     """
-    job = GroupedJob.from_folder(spark, folder)
-    r = _ranges(job)
+    r = _ranges(GroupedJob.from_folder(spark, folder))
     hour = F.make_dt_interval(F.lit(0), F.lit(1))
-    cut = r.select("*", F.explode(F.sequence(F.date_trunc("hour", "first_minute"),
-                                             F.date_trunc("hour", "last_minute"), hour)).alias("hour"))
-    a = cut.select(*[F.col(c).alias(f"a_{c}") for c in cut.columns])
-    b = cut.select(*[F.col(c).alias(f"b_{c}") for c in cut.columns])
-    j = a.join(b, (F.col("a_pwid") == F.col("b_pwid")) & (F.col("a_hour") == F.col("b_hour"))
-               & (F.col("a_recording_id") < F.col("b_recording_id")))
-    start = F.greatest("a_first_minute", "b_first_minute")
-    end = F.least("a_last_minute", "b_last_minute")
-    j = j.filter((start <= end) & (F.date_trunc("hour", start) == F.col("a_hour")))
-    return j.select(
-        F.col("a_recording_id").alias("recording_a"), F.col("b_recording_id").alias("recording_b"),
-        F.col("a_pwid").alias("pwid"),
-        ((F.unix_seconds(end) - F.unix_seconds(start)) / MINUTE + 1).cast("long")
-        .alias("overlap_minutes"))
+    earlier = r.select("pwid", F.col("recording_id").alias("a"), F.col("first_minute").alias("a_first"),
+                       F.col("last_minute").alias("a_last"),
+                       F.explode(F.sequence(F.date_trunc("hour", "first_minute"),
+                                            F.date_trunc("hour", "last_minute"), hour)).alias("hour"))
+    later = r.select("pwid", F.col("recording_id").alias("b"), F.col("first_minute").alias("b_first"),
+                     F.col("last_minute").alias("b_last"), F.date_trunc("hour", "first_minute").alias("hour"))
+    pairs = earlier.join(later, ["pwid", "hour"]).filter(
+        (F.struct("a_first", "a") < F.struct("b_first", "b")) & (F.col("b_first") <= F.col("a_last")))
+    end = F.least("a_last", "b_last")
+    return pairs.select(
+        F.least("a", "b").alias("recording_a"), F.greatest("a", "b").alias("recording_b"), "pwid",
+        ((F.unix_seconds(end) - F.unix_seconds("b_first")) / MINUTE + 1).cast("long").alias("overlap_minutes"))
 
 
 def recording_chains(spark: SparkSession, folder: str, max_gap_minutes: int = 10) -> DataFrame:

@@ -21,59 +21,52 @@ FLAT_COLS = ["path", "minute", "recording_id", "heart_rate", "x", "y", "z", "ste
 def _versions(spark: SparkSession, table: str) -> list[str]:
     """Complete versions of the table, oldest first."""
     done = [d for d in child_names(spark, table)
-            if d.startswith("v") and path_exists(spark, f"{table}/{d}/_SUCCESS")]
+            if d.startswith("v") and path_exists(spark, f"{table}/{d}/uploads/_SUCCESS")]
     return sorted(done)
 
 
 def read_minute_table(spark: SparkSession, table: str) -> DataFrame | None:
     """The newest complete version of a stored minute table, or None."""
     versions = _versions(spark, table)
-    return spark.read.parquet(f"{table}/{versions[-1]}") if versions else None
+    return spark.read.parquet(f"{table}/{versions[-1]}/minutes") if versions else None
 
 
-def merge_minutes(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame:
-    """Merge minute rows of new uploads into the stored table.
+def merge_minutes(spark: SparkSession, table: str, job: GroupedJob | FlatJob) -> DataFrame:
+    """Merge the valid uploads of ``job`` into the stored table.
 
-    ``updates`` holds path, minute, recording_id, uploaded_at and the minute
-    values of valid uploads.  Per path the latest upload (by uploaded_at,
-    then recording_id) among stored and new ones keeps all its minutes; the
-    minutes of every other upload of that path are deleted, even minutes the
-    winner lacks.  Returns the new version.
+    Per path the latest upload (by uploaded_at, then recording_id) among
+    stored and new ones keeps all its minutes; those of every other upload of
+    that path are deleted, even if the latest one has no minutes at all.  Each
+    version therefore stores its uploads beside its minutes.  Returns the
+    minutes of the new version.
     """
-    current = read_minute_table(spark, table)
-    if current is not None:
-        # A recording merged before is not merged twice.
-        updates = updates.join(current.select("recording_id").distinct(),
-                               "recording_id", "left_anti")
-    rows = updates if current is None else current.unionByName(updates)
-    rank = F.struct("uploaded_at", "recording_id")
-    winners = rows.groupBy("path").agg(F.max(rank).alias("w")).select(
-        "path", F.col("w.recording_id").alias("recording_id"))
-    merged = rows.join(winners, ["path", "recording_id"], "left_semi")
     versions = _versions(spark, table)
-    nxt = f"v{(int(versions[-1][1:]) + 1) if versions else 0:06d}"
-    merged.write.mode("overwrite").parquet(f"{table}/{nxt}")
-    return spark.read.parquet(f"{table}/{nxt}")
-
-
-def _grouped_updates(job: GroupedJob) -> DataFrame:
-    return job.minutes_keeping("path", "uploaded_at")
-
-
-def _flat_updates(job: FlatJob) -> DataFrame:
-    return job.minutes_keeping("path", "uploaded_at")
+    uploads = job.valid.select("path", "recording_id", "uploaded_at")
+    minutes = job.minutes_keeping("path", "uploaded_at")
+    if versions:
+        stored = spark.read.parquet(f"{table}/{versions[-1]}/uploads")
+        # A recording merged before is not merged twice.
+        minutes = minutes.join(stored.select("recording_id"), "recording_id", "left_anti").unionByName(
+            read_minute_table(spark, table))
+        uploads = uploads.join(stored.select("recording_id"), "recording_id", "left_anti").unionByName(stored)
+    latest = uploads.groupBy("path").agg(F.max(F.struct("uploaded_at", "recording_id")).alias("u")).select("path", "u.*")
+    version = f"{table}/v{(int(versions[-1][1:]) + 1) if versions else 0:06d}"
+    (minutes.join(latest.select("path", "recording_id"), ["path", "recording_id"], "left_semi")
+     .write.mode("overwrite").parquet(f"{version}/minutes"))
+    latest.write.mode("overwrite").parquet(f"{version}/uploads")
+    return spark.read.parquet(f"{version}/minutes")
 
 
 def upsert_grouped_minutes(spark: SparkSession, folder: str,
                            table: str | None = None) -> DataFrame:
     """Merge every valid grouped upload into the stored minute table."""
     table = table or fresh_dir(spark, "grouped-minutes")
-    merged = merge_minutes(spark, table, _grouped_updates(GroupedJob.from_folder(spark, folder)))
+    merged = merge_minutes(spark, table, GroupedJob.from_folder(spark, folder))
     return merged.select(*GROUPED_COLS)
 
 
 def upsert_flat_minutes(spark: SparkSession, folder: str,
                         table: str | None = None) -> DataFrame:
     table = table or fresh_dir(spark, "flat-minutes")
-    merged = merge_minutes(spark, table, _flat_updates(FlatJob.from_folder(spark, folder)))
+    merged = merge_minutes(spark, table, FlatJob.from_folder(spark, folder))
     return merged.select(*FLAT_COLS)

@@ -1,5 +1,5 @@
 """Writers of per-recording files."""
 
-from pulsefold.sinks.files import read_back, write_named_files
+from pulsefold.sinks.files import read_named_files, write_named_files
 
-__all__ = ["read_back", "write_named_files"]
+__all__ = ["read_named_files", "write_named_files"]

@@ -1,242 +1,256 @@
-"""Decode HDF5 recordings from storage on the executors.
-
-``spark.read.format('binaryFile')`` lists and reads the files in parallel;
-``mapInArrow`` decodes each one with h5py inside the Python workers and
-streams samples back to the JVM in bounded Arrow batches.  A file that fails
-to decode yields no samples and a header row carrying ``decode_error``, so
-one bad file never stops the scan.  h5py is imported only on the executors
-and only when a scan runs.
-
-Files of more than 2 GiB exceed what ``binaryFile`` can hold in one row;
-those must be scanned from a table of paths opened on the executors.
+"""Decode stored HDF5 recordings on the executors.
+
+Input is a table with one row per file: ``file_id`` and the file's bytes in
+``content``.  Each task decodes its files one at a time and streams samples
+back in bounded batches.  The reader covers what watches write: superblock
+version 0, symbol-table groups, version-1 object headers and contiguous
+arrays.  Anything else is reported in ``decode_error``; such a file yields no
+samples, and one bad file never affects another.
 """
 
 from __future__ import annotations
 
-import io
-from collections.abc import Callable, Iterator
+import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
-# Samples per Arrow batch handed back to the JVM.
-BATCH_ROWS = 1 << 18
+from pulsefold.operators.flat import FLAT_DATASETS
 
-GROUPED_SENSORS = ("Accelerometer", "Heart_rate", "Step_count")
-# Value array read for each grouped sensor; the accelerometer's axes are not
+BATCH_ROWS = 1 << 18  # samples handed back at a time
+
+# The value array of each grouped sensor.  The accelerometer's axes are not
 # used by the minute tables, so only its times are read.
 GROUPED_VALUE = {"Accelerometer": None, "Heart_rate": "heart_rate", "Step_count": "steps"}
-FLAT_ARRAYS = ("timestamps", "HR", "Steps", "X", "Y", "Z")
-
-SCANNED_GROUPED = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("sensor", T.StringType()),
-    T.StructField("pos", T.LongType()),
-    T.StructField("t", T.DoubleType()),
-    T.StructField("value", T.DoubleType()),
-])
-SCANNED_FLAT = T.StructType(
-    [T.StructField("path", T.StringType()), T.StructField("pos", T.LongType())]
-    + [T.StructField(n, T.DoubleType()) for n in FLAT_ARRAYS])
-SCANNED_HEADER = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("root_group", T.StringType()),
-    T.StructField("attr_kind", T.StringType()),
-    T.StructField("attr_text", T.StringType()),
-    T.StructField("groups", T.ArrayType(T.StringType())),
-    T.StructField("datasets", T.ArrayType(T.StringType())),
-    T.StructField("decode_error", T.StringType()),
-])
-
-Opener = Callable[[bytes], object]
-
-
-def open_h5(content: bytes):
-    """Open file bytes with h5py; fails with a clear message if it is absent."""
-    try:
-        import h5py
-    except ImportError as exc:  # the scan cannot run without a decoder
-        raise RuntimeError("reading HDF5 recordings needs the h5py package "
-                           "on every executor") from exc
-    return h5py.File(io.BytesIO(content), "r")
-
-
-def _is_group(obj) -> bool:
-    return hasattr(obj, "keys")
-
-
-def attr_kind(value) -> str | None:
-    """Kind of an identity attribute as the decoder returns it."""
-    if value is None:
-        return None
-    if isinstance(value, str):
-        return "str"
-    if isinstance(value, (bytes, np.bytes_)):
-        return "bytes"
-    if isinstance(value, np.ndarray):
-        return "array"
-    if isinstance(value, (bool, np.bool_)):
-        return "bool"
-    if isinstance(value, np.float64):
-        return "float64"
-    if isinstance(value, (int, np.integer)):
-        return "int64"
-    return "other"
-
-
-def _datasets(group, prefix: str = "") -> list[str]:
-    out = []
-    for key in group.keys():
-        obj = group[key]
-        name = f"{prefix}{key}"
-        if _is_group(obj):
-            out.extend(_datasets(obj, name + "/"))
-        else:
-            out.append(name)
-    return out
-
-
-def read_header(f, identity_attr: str, grouped: bool) -> dict:
-    value = f.attrs.get(identity_attr) if hasattr(f, "attrs") else None
-    kind = attr_kind(value)
-    text = None if value is None else str(value)
-    if grouped:
-        keys = list(f.keys())
-        root = keys[0] if keys else None
-        groups = list(f[root].keys()) if root is not None and _is_group(f[root]) else []
-        datasets = _datasets(f[root]) if root is not None and _is_group(f[root]) else []
-    else:
-        root, groups, datasets = None, None, _datasets(f)
-    return {"root_group": root, "attr_kind": kind, "attr_text": text,
-            "groups": groups, "datasets": datasets, "decode_error": None}
-
-
-def _chunks(n: int):
-    for lo in range(0, n, BATCH_ROWS):
-        yield lo, min(n, lo + BATCH_ROWS)
-
-
-def _grouped_batches(path: str, f) -> Iterator[pa.RecordBatch]:
-    root = f[list(f.keys())[0]]
-    for sensor in GROUPED_SENSORS:
-        if sensor not in root.keys():
-            continue
-        data = root[sensor]["Ch_0"]["Data"]
-        if "t" not in data.keys():
+IDENTITY = {"grouped": "pin", "flat": "deviceid"}
+
+HEADER = ("file_id long, root_group string, attr_kind string, attr_text string, "
+          "groups array<string>, datasets array<string>, decode_error string")
+GROUPED_SAMPLES = "file_id long, sensor string, pos long, t double, value double"
+FLAT_SAMPLES = "file_id long, pos long, " + ", ".join(f"{n} double" for n in FLAT_DATASETS)
+
+# What reading outside a file's bounds, or bytes that make no sense there, raises.
+BROKEN = (ValueError, KeyError, IndexError, OverflowError, MemoryError, struct.error)
+
+SIGNATURE = b"\x89HDF\r\n\x1a\n"
+NOWHERE = (1 << 64) - 1  # the address of an array without data
+# Message types of an object header.
+DATASPACE, DATATYPE, LAYOUT, ATTRIBUTE, CONTINUATION, SYMBOL_TABLE = 1, 3, 8, 12, 16, 17
+
+
+class StoredFile:
+    """The groups, arrays and attributes of one HDF5 file held in memory."""
+
+    def __init__(self, content: bytes):
+        self.data = content
+        if content[:8] != SIGNATURE:
+            raise ValueError("file signature not found")
+        if content[8] != 0:
+            raise ValueError(f"superblock version {content[8]} is not supported")
+        end, = self._read("<Q", 40)
+        if end > len(content):
+            raise ValueError(f"truncated file: {len(content)} of {end} bytes")
+        self.root, = self._read("<Q", 64)
+
+    def _read(self, form: str, at: int) -> tuple:
+        return struct.unpack_from(form, self.data, at)
+
+    def _expect(self, mark: bytes, at: int) -> None:
+        if self.data[at:at + 4] != mark:
+            raise ValueError(f"{mark.decode()} block not found at {at}")
+
+    def messages(self, header: int) -> list[tuple[int, int]]:
+        """(type, address of the body) of an object's header messages."""
+        version, _, count, _, size = self._read("<BBHII", header)
+        if version != 1:
+            raise ValueError(f"object header version {version} is not supported")
+        blocks, found = [(header + 16, size)], []
+        for at, length in blocks:
+            end = at + length
+            while at + 8 <= end and len(found) < count:
+                kind, body = self._read("<HH", at)
+                found.append((kind, at + 8))
+                if kind == CONTINUATION:
+                    blocks.append(self._read("<QQ", at + 8))
+                at += 8 + body
+        return found
+
+    def links(self, header: int) -> dict[str, int] | None:
+        """Names and object headers in a group, in stored order; None for an array."""
+        table = dict(self.messages(header)).get(SYMBOL_TABLE)
+        if table is None:
+            return None
+        tree, heap = self._read("<QQ", table)
+        self._expect(b"HEAP", heap)
+        names, = self._read("<Q", heap + 24)
+        found, nodes = {}, [tree]
+        while nodes:
+            node = nodes.pop(0)
+            if self.data[node:node + 4] == b"TREE":
+                used, = self._read("<H", node + 6)
+                nodes.extend(self._read("<Q", node + 32 + 16 * i)[0] for i in range(used))
+                continue
+            self._expect(b"SNOD", node)
+            for i in range(self._read("<H", node + 6)[0]):
+                name, target = self._read("<QQ", node + 8 + 40 * i)
+                start = names + name
+                found[self.data[start:self.data.index(b"\0", start)].decode()] = target
+        return found
+
+    def _shape(self, at: int) -> tuple[int, ...]:
+        version, rank = self._read("<BB", at)
+        return self._read(f"<{rank}Q", at + (8 if version == 1 else 4))
+
+    def _number_type(self, at: int) -> np.dtype:
+        kind, size = self.data[at] & 15, self._read("<I", at + 4)[0]
+        order = ">" if self.data[at + 1] & 1 else "<"
+        if kind == 1:
+            return np.dtype(f"{order}f{size}")
+        if kind == 0:
+            return np.dtype(f"{order}{'i' if self.data[at + 1] & 8 else 'u'}{size}")
+        raise ValueError(f"array of type class {kind} is not supported")
+
+    def array(self, header: int) -> np.ndarray:
+        """A contiguous array of numbers, as doubles."""
+        found = dict(self.messages(header))
+        n = int(np.prod(self._shape(found[DATASPACE]), dtype="int64"))
+        version, storage = self._read("<BB", found[LAYOUT])
+        if (version, storage) != (3, 1):
+            raise ValueError("only contiguous arrays are supported")
+        at, = self._read("<Q", found[LAYOUT] + 2)
+        if n == 0 or at == NOWHERE:
+            return np.zeros(n)
+        return np.frombuffer(self.data, self._number_type(found[DATATYPE]), n, at).astype("float64")
+
+    def attribute(self, wanted: str) -> tuple[str | None, str | None]:
+        """Kind of one of the root's attributes and its value as text."""
+        for kind, at in self.messages(self.root):
+            if kind != ATTRIBUTE:
+                continue
+            version, _, *sizes = self._read("<BBHHH", at)
+            # Version 1 pads each part to eight bytes; version 3 names the text encoding.
+            parts = [-(-s // 8) * 8 if version == 1 else s for s in sizes]
+            start = at + (9 if version == 3 else 8)
+            name = self.data[start:start + sizes[0]].split(b"\0")[0].decode()
+            if name == wanted:
+                type_at = start + parts[0]
+                return self._value(type_at, self._shape(type_at + parts[1]), type_at + parts[1] + parts[2])
+        return None, None
+
+    def _value(self, type_at: int, shape: tuple[int, ...], at: int) -> tuple[str, str]:
+        kind, size = self.data[type_at] & 15, self._read("<I", type_at + 4)[0]
+        if kind == 9 and not shape:
+            return "str", self._shared_text(at)
+        if kind == 3 and not shape:
+            return "bytes", str(self.data[at:at + size].rstrip(b"\0"))
+        if kind not in (0, 1):
+            return "other", f"type class {kind}"
+        form = self._number_type(type_at)
+        values = np.frombuffer(self.data, form, int(np.prod(shape, dtype="int64")), at)
+        if shape:
+            return "array", str(values.reshape(shape))
+        return form.newbyteorder("=").name, str(values[0])
+
+    def _shared_text(self, at: int) -> str:
+        length, heap, wanted = self._read("<IQI", at)
+        if not length:
+            return ""
+        self._expect(b"GCOL", heap)
+        end, at = heap + self._read("<Q", heap + 8)[0], heap + 16
+        while at < end:
+            index, _, _, size = self._read("<HHIQ", at)
+            if index == wanted:
+                return self.data[at + 16:at + 16 + length].decode()
+            if index == 0:
+                break
+            at += 16 + -(-size // 8) * 8
+        raise ValueError("text of an attribute not found")
+
+
+def decode(content: bytes | None, layout: str) -> tuple[dict, dict[str, np.ndarray]]:
+    """A file's header row and its arrays by dataset name; raises if any part is broken."""
+    f = StoredFile(content or b"")
+    top = f.links(f.root) or {}
+    header = dict(zip(("attr_kind", "attr_text"), f.attribute(IDENTITY[layout])))
+    wanted = set(FLAT_DATASETS)
+    if layout == "grouped":
+        header["root_group"] = next(iter(top), None)
+        top = (f.links(top[header["root_group"]]) or {}) if top else {}
+        header["groups"] = list(top)
+        wanted = {f"{s}/Ch_0/Data/{d}" for s, value in GROUPED_VALUE.items() for d in ("t", value)}
+    arrays, datasets, todo = {}, [], list(top.items())
+    while todo:
+        name, at = todo.pop(0)
+        inner = f.links(at)
+        if inner is not None:
+            todo.extend((f"{name}/{k}", v) for k, v in inner.items())
             continue
-        t = data["t"]
-        vname = GROUPED_VALUE[sensor]
-        v = data[vname] if vname and vname in data.keys() else None
-        n = max(len(t), len(v) if v is not None else 0)
-        for lo, hi in _chunks(n):
-            tt = np.full(hi - lo, np.nan)
-            part = np.asarray(t[lo:min(hi, len(t))], dtype="float64")
-            tt[:len(part)] = part
-            t_mask = np.arange(lo, hi) >= len(t)
-            vals = np.full(hi - lo, np.nan)
-            v_mask = np.ones(hi - lo, dtype=bool)
-            if v is not None:
-                vpart = np.asarray(v[lo:min(hi, len(v))], dtype="float64")
-                vals[:len(vpart)] = vpart
-                v_mask = np.arange(lo, hi) >= len(v)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([path] * (hi - lo), pa.string()),
-                pa.array([sensor] * (hi - lo), pa.string()),
-                pa.array(np.arange(lo, hi, dtype="int64")),
-                pa.array(tt, mask=t_mask),
-                pa.array(vals, mask=v_mask),
-            ], names=[fld.name for fld in SCANNED_GROUPED.fields])
-
-
-def _flat_batches(path: str, f) -> Iterator[pa.RecordBatch]:
-    arrays = [f[name] if name in f.keys() else None for name in FLAT_ARRAYS]
-    n = max([len(a) for a in arrays if a is not None] or [0])
-    for lo, hi in _chunks(n):
-        cols = [pa.array([path] * (hi - lo), pa.string()),
-                pa.array(np.arange(lo, hi, dtype="int64"))]
-        for a in arrays:
-            vals = np.full(hi - lo, np.nan)
-            mask = np.ones(hi - lo, dtype=bool)
-            if a is not None:
-                part = np.asarray(a[lo:min(hi, len(a))], dtype="float64")
-                vals[:len(part)] = part
-                mask = np.arange(lo, hi) >= len(a)
-            cols.append(pa.array(vals, mask=mask))
-        yield pa.RecordBatch.from_arrays(cols, names=[fld.name for fld in SCANNED_FLAT.fields])
-
-
-def _decoder(kind: str, opener: Opener):
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content").to_pylist()
-            for path, content in zip(paths, contents):
-                try:
-                    f = opener(content)
-                except Exception:
-                    continue  # the header scan reports the error
-                try:
-                    if kind == "grouped":
-                        yield from _grouped_batches(path, f)
-                    else:
-                        yield from _flat_batches(path, f)
-                except Exception:
-                    continue
-    return decode
-
-
-_HEADER_ARROW = pa.schema([
-    ("path", pa.string()), ("root_group", pa.string()),
-    ("attr_kind", pa.string()), ("attr_text", pa.string()),
-    ("groups", pa.list_(pa.string())), ("datasets", pa.list_(pa.string())),
-    ("decode_error", pa.string())])
-
-
-def _header_decoder(identity_attr: str, grouped: bool, opener: Opener):
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for path, content in zip(batch.column("path").to_pylist(),
-                                     batch.column("content").to_pylist()):
-                try:
-                    h = read_header(opener(content), identity_attr, grouped)
-                except Exception as exc:
-                    h = {"root_group": None, "attr_kind": None, "attr_text": None,
-                         "groups": None, "datasets": None,
-                         "decode_error": f"{type(exc).__name__}: {exc}"}
-                rows.append({"path": path, **h})
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows, schema=_HEADER_ARROW)
-    return decode
-
-
-def _files(spark: SparkSession, path: str, glob: str) -> DataFrame:
-    # recursiveFileLookup copes with ':' in folder names, where a glob fails.
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", glob).load(path).select("path", "content"))
-
-
-def scan_grouped(spark: SparkSession, path: str, opener: Opener = open_h5) -> DataFrame:
-    """Long sample rows (path, sensor, pos, t, value) of grouped files."""
-    return _files(spark, path, "*.{h5,H5,hdf5,HDF5,Hdf5}").mapInArrow(
-        _decoder("grouped", opener), SCANNED_GROUPED)
-
-
-def scan_flat(spark: SparkSession, path: str, opener: Opener = open_h5) -> DataFrame:
-    """Wide sample rows (path, pos, timestamps, HR, Steps, X, Y, Z) of flat files."""
-    return _files(spark, path, "*.hdf5").mapInArrow(_decoder("flat", opener), SCANNED_FLAT)
-
-
-def scan_headers(spark: SparkSession, path: str, layout: str,
-                 opener: Opener = open_h5) -> DataFrame:
-    """One header row per file: root group, identity attribute, groups, datasets."""
-    grouped = layout == "grouped"
-    glob = "*.{h5,H5,hdf5,HDF5,Hdf5}" if grouped else "*.hdf5"
-    attr = "pin" if grouped else "deviceid"
-    return _files(spark, path, glob).mapInArrow(
-        _header_decoder(attr, grouped, opener), SCANNED_HEADER).withColumn(
-        "layout", F.lit(layout))
+        datasets.append(name)
+        if name in wanted:
+            arrays[name] = f.array(at)
+    return header | {"datasets": datasets}, arrays
+
+
+def _zipped(arrays: dict[str, np.ndarray | None], fixed: dict) -> Iterator[pa.RecordBatch]:
+    """Parallel arrays as rows by position; null where an array is absent or shorter."""
+    n = max((len(a) for a in arrays.values() if a is not None), default=0)
+    for low in range(0, n, BATCH_ROWS):
+        pos = np.arange(low, min(n, low + BATCH_ROWS))
+        columns = {k: pa.array([v]).take(pa.array(np.zeros(len(pos), "int64"))) for k, v in fixed.items()}
+        columns["pos"] = pa.array(pos)
+        for name, a in arrays.items():
+            part = np.zeros(0) if a is None else a[low:low + len(pos)]
+            # The mask keeps a stored NaN apart from a missing value.
+            columns[name] = pa.array(np.append(part, np.zeros(len(pos) - len(part))),
+                                     mask=np.arange(len(pos)) >= len(part))
+        yield pa.RecordBatch.from_pydict(columns)
+
+
+def _samples(file_id: int, layout: str, arrays: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    if layout == "flat":
+        yield from _zipped({n: arrays.get(n) for n in FLAT_DATASETS}, {"file_id": file_id})
+        return
+    for sensor, value in GROUPED_VALUE.items():
+        data = f"{sensor}/Ch_0/Data"
+        yield from _zipped({"t": arrays.get(f"{data}/t"), "value": arrays.get(f"{data}/{value}")},
+                           {"file_id": file_id, "sensor": sensor})
+
+
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes | None]]:
+    for batch in batches:
+        for file_id, content in zip(batch["file_id"], batch["content"]):
+            yield file_id.as_py(), content.as_py()
+
+
+def scan_headers(files: DataFrame, layout: str) -> DataFrame:
+    """One row per file: root group, identity attribute, groups, datasets or the error."""
+    text, texts = pa.string(), pa.list_(pa.string())
+    schema = pa.schema({"file_id": pa.int64(), "root_group": text, "attr_kind": text, "attr_text": text,
+                        "groups": texts, "datasets": texts, "decode_error": text})
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file_id, content in _each(batches):
+            try:
+                header, _ = decode(content, layout)
+            except BROKEN as exc:
+                header = {"decode_error": f"{type(exc).__name__}: {exc}"}
+            yield pa.RecordBatch.from_pylist([{"file_id": file_id} | header], schema=schema)
+
+    return files.select("file_id", "content").mapInArrow(rows, HEADER)
+
+
+def scan_samples(files: DataFrame, layout: str) -> DataFrame:
+    """Sample rows of every file that decodes; ``scan_headers`` reports the others."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file_id, content in _each(batches):
+            try:
+                _, arrays = decode(content, layout)
+            except BROKEN:
+                continue
+            yield from _samples(file_id, layout, arrays)
+
+    return files.select("file_id", "content").mapInArrow(
+        rows, GROUPED_SAMPLES if layout == "grouped" else FLAT_SAMPLES)

@@ -23,6 +23,7 @@ from pulsefold.operators import grouped as G
 from pulsefold.plans.combined import daily_steps_from_minutes
 from pulsefold.plans.flat import FlatJob
 from pulsefold.plans.grouped import GroupedJob
+from pulsefold.session import path_exists
 
 KEYS = ["recording_id", "minute"]
 
@@ -45,10 +46,9 @@ def start_changes(stats: DataFrame, state: str, trigger_once: bool = True) -> St
 
 def read_changes(spark: SparkSession, state: str, schema_of: DataFrame) -> DataFrame:
     """Newest aggregate row per (recording_id, minute) written so far."""
-    try:
-        ch = spark.read.parquet(f"{state}/changes")
-    except Exception:  # nothing has been written yet
+    if not path_exists(spark, f"{state}/changes"):
         return spark.createDataFrame([], schema_of.schema)
+    ch = spark.read.parquet(f"{state}/changes")
     cols = [c for c in schema_of.columns if c not in KEYS]
     latest = ch.groupBy(*KEYS).agg(F.max_by(F.struct(*cols), "batch_id").alias("s"))
     return latest.select(*KEYS, *[F.col(f"s.{c}").alias(c) for c in cols])
@@ -130,10 +130,6 @@ def hr_lateness_minutes(stats: DataFrame, valid_ids: DataFrame) -> DataFrame:
         .alias("heart_rate"), "n_on_time", "n_late")
 
 
-def daily_steps_job(grouped: GroupedJob, flat: FlatJob) -> DataFrame:
-    return daily_steps_from_minutes(grouped, flat)
-
-
 def _sample_stream(spark: SparkSession, folder: str, schema, files_per_batch: int) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(folder))

@@ -5,10 +5,12 @@ import os
 
 from pyspark.sql import functions as F
 
-from pulsefold.plans import export, grouped, upserts
+from pulsefold.plans import export, flat, grouped, stored, upserts
 from pulsefold.session import fresh_dir
-from pulsefold.sources.tables import read_grouped_samples, read_recordings
+from pulsefold.sinks.files import read_named_files, write_named_files
+from pulsefold.sources.tables import read_flat_samples, read_grouped_samples, read_recordings
 from pulsefold.streaming import minutes as stream_minutes
+from tests.conftest import data_root
 from tests.fixtures import (
     FL1, GR1_ACC, GR1_HR, GR1_STEPS, UPLOAD, flat_rows, grouped_rows, header, write_folder,
 )
@@ -82,12 +84,87 @@ def test_upsert_one_upload_at_a_time_equals_one_merge(spark, scratch):
     for day in (UPLOAD, DAY2):
         todays = rec.filter(F.col("uploaded_at") == F.lit(day))
         job = grouped.GroupedJob(todays, samples)
-        merged = upserts.merge_minutes(spark, table, job.minutes_keeping("path", "uploaded_at"))
+        merged = upserts.merge_minutes(spark, table, job)
     stepwise = sorted(tuple(r) for r in merged.select(*upserts.GROUPED_COLS).collect())
     assert stepwise == once
     assert {r[2] for r in once} == {2, 3}
 
 
+def test_empty_reupload_clears_its_path(spark, scratch):
+    headers = [header(5, "in/w.hdf5", layout="flat"), header(6, "in/w.hdf5", layout="flat", uploaded=DAY2)]
+    folder = write_folder(spark, os.path.join(scratch, "in"), headers, flat=flat_rows(5, FL1))
+    assert upserts.upsert_flat_minutes(spark, folder, os.path.join(scratch, "t1")).count() == 0
+    table = os.path.join(scratch, "t2")
+    rec, samples = read_recordings(spark, folder), read_flat_samples(spark, folder)
+    first = upserts.merge_minutes(spark, table, flat.FlatJob(rec.filter("recording_id = 5"), samples))
+    assert first.count() > 0
+    assert upserts.merge_minutes(spark, table, flat.FlatJob(rec.filter("recording_id = 6"), samples)).count() == 0
+
+
+def test_incremental_export_takes_later_uploads(spark, scratch):
+    state = os.path.join(scratch, "state")
+    old = [header(1, "a/x/rec.h5"), header(5, "in/w.hdf5", layout="flat")]
+    new = old + [header(2, "a/x/rec.h5"), header(3, "b/other.h5"), header(4, "b/next.h5", uploaded=DAY2)]
+    samples = [r for i in (1, 2, 3, 4) for r in grouped_rows(i, GR1_ACC, GR1_HR, GR1_STEPS)]
+    before = write_folder(spark, os.path.join(scratch, "before"), old, samples)
+    after = write_folder(spark, os.path.join(scratch, "after"), new, samples)
+    assert export.incremental_export_grouped(spark, before, state).count() == 1
+    first = files_under(os.path.join(state, "files", "out"))
+    got = {r.recording_id: r.reason for r in export.incremental_export_grouped(spark, after, state).collect()}
+    # Recording 2 joins a day on which recording 1 already took its name.
+    assert got == {1: None, 2: "duplicate_name", 3: None, 4: None}
+    last = files_under(os.path.join(state, "files", "out"))
+    assert len(last) == 3 and first.items() <= last.items()
+    assert export.incremental_export_grouped(spark, after, state).count() == 4
+
+
+def test_hidden_names_are_read_back(spark, scratch):
+    files = spark.createDataFrame([("out/_x.json", "1"), ("out/.y.json", "2\r\n"), ("out/a+b %20.json", "é")], "name string, text string")
+    assert write_named_files(spark, files, scratch).count() == 0
+    assert sorted(map(tuple, read_named_files(files, scratch).collect())) == sorted(map(tuple, files.collect()))
+
+
+def test_only_listed_recordings_are_written(spark, scratch):
+    listed = (3, "b/other.h5", 100, UPLOAD, None)
+    headers = [header(1, "a/x/rec.h5"), header(3, "b/other.h5")]
+    samples = grouped_rows(1, GR1_ACC, GR1_HR) + grouped_rows(3, GR1_ACC, GR1_HR)
+    folder = write_folder(spark, os.path.join(scratch, "in"), headers, samples, landing=[listed])
+    root = os.path.join(scratch, "out")
+    assert [r.result for r in export.export_entry_point(spark, folder, root).collect()] == ["success"]
+    assert len(files_under(os.path.join(root, "grouped", "out"))) == 1
+    assert spark.read.parquet(os.path.join(root, "grouped", "_manifest")).count() == 2
+
+
+def test_chosen_name_stands_after_watch_and_hour(spark, scratch):
+    headers = [header(1, "a/x/rec.h5"), header(2, "a/y.h5", text="P/2"), header(3, "a/z.h5", text="P3")]
+    folder = write_folder(spark, os.path.join(scratch, "in"), headers,
+                          [r for i in (1, 2, 3) for r in grouped_rows(i, GR1_ACC, GR1_HR)])
+    root = os.path.join(scratch, "out")
+    got = {r.recording_id: (r.path, r.reason) for r in
+           export.export_grouped_named(spark, folder, "e/s/minutes.v1.json", root).collect()}
+    assert got[1] == ("e/s/P001_20240101-000000_minutes.v1.json", None)
+    assert got[2][1] == "bad_pin"
+    assert sorted(files_under(os.path.join(root, "e", "s"))) == [
+        "P001_20240101-000000_minutes.v1.json", "P3_20240101-000000_minutes.v1.json"]
+
+
+def test_stored_files_become_documents(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.001")
+    root = os.path.join(scratch, "converted")
+    got = stored.convert_stored_files(spark, folder, root).collect()
+    heads = {r.file_id: r for r in stored.scan_recording_headers(spark, folder).collect()}
+    assert len(got) == len(heads)
+    assert {r.file_id for r in got if r.reason == "decode_error"} == {
+        k for k, r in heads.items() if r.decode_error is not None}
+    good = [r for r in got if r.result == "success"]
+    assert good and {r.layout for r in good} == {"grouped", "flat"}
+    for r in good:
+        with open(os.path.join(root, r.path), encoding="utf-8") as fh:
+            doc = json.loads(fh.read())
+        assert len(doc["data"]) == r.minutes
+        assert doc["pwid" if r.layout == "grouped" else "deviceid"] == r.device
+
+
 def test_stream_equals_batch_and_restart(spark, scratch):
     folder = small_folder(spark, os.path.join(scratch, "in"))
     rec = read_recordings(spark, folder)
@@ -104,8 +181,7 @@ def test_stream_equals_batch_and_restart(spark, scratch):
 
 
 def test_export_manifest_and_files_match_queries(spark, scratch):
-    from pulsefold.plans import combined, flat
-    from tests.conftest import data_root
+    from pulsefold.plans import combined
     folder = os.path.join(data_root(), "sf0.01")
     root = os.path.join(scratch, "g")
     got = sorted(tuple(r) for r in export.export_grouped_documents(spark, folder, root).collect())

@@ -1,73 +1,44 @@
-"""HDF5 scans through binaryFile and mapInArrow, with an in-memory decoder.
+"""Decoding stored HDF5 files: arrays of unequal length, and files that are broken."""
 
-h5py is not needed: the files written here hold JSON that a stand-in opener
-turns into nested groups and arrays, made up for the test.
-"""
-
-import json
 import os
 
 import numpy as np
-
-from pulsefold.sources import hdf5
-
-
-class FakeGroup(dict):
-    def __init__(self, items, attrs=None):
-        super().__init__(items)
-        self.attrs = attrs or {}
-
-
-def _build(node):
-    if isinstance(node, dict):
-        return FakeGroup({k: _build(v) for k, v in node.items()})
-    return np.asarray(node, dtype="float64")
-
-
-def fake_opener(content: bytes):
-    spec = json.loads(content.decode("utf-8"))
-    f = FakeGroup({k: _build(v) for k, v in spec["tree"].items()}, spec.get("attrs"))
-    if spec.get("float_pin") is not None:
-        f.attrs["pin"] = np.float64(spec["float_pin"])
-    return f
-
-
-def write(folder, name, spec):
-    with open(os.path.join(folder, name), "wb") as fh:
-        fh.write(json.dumps(spec).encode("utf-8"))
-
-
-def test_grouped_and_header_scan(spark, scratch):
-    folder = os.path.join(scratch, "site:g:1")
-    os.makedirs(folder)
-    tree = {"rec": {
-        "Accelerometer": {"Ch_0": {"Data": {"t": [1.0, 2.0, 3.0], "x": [0, 0, 0]}}},
-        "Heart_rate": {"Ch_0": {"Data": {"t": [1.0, 2.0], "heart_rate": [70.0, "NaN"]}}},
-    }}
-    write(folder, "a.h5", {"tree": tree, "attrs": {"pin": "P1"}})
-    write(folder, "b.H5", {"tree": tree, "float_pin": 12.0})
-    with open(os.path.join(folder, "broken.h5"), "wb") as fh:
-        fh.write(b"not a recording")
-    write(folder, "skip.txt", {"tree": tree})
-    samples = hdf5.scan_grouped(spark, scratch, opener=fake_opener).collect()
-    assert len(samples) == 2 * (3 + 2)
-    hr = sorted((r.pos, r.value) for r in samples if r.sensor == "Heart_rate"
-                and r.path.endswith("a.h5"))
-    assert hr[0] == (0, 70.0) and np.isnan(hr[1][1])
-    heads = {os.path.basename(r.path): r for r in
-             hdf5.scan_headers(spark, scratch, "grouped", opener=fake_opener).collect()}
-    assert set(heads) == {"a.h5", "b.H5", "broken.h5"}
-    assert (heads["a.h5"].attr_kind, heads["a.h5"].attr_text) == ("str", "P1")
-    assert (heads["b.H5"].attr_kind, heads["b.H5"].attr_text) == ("float64", "12.0")
-    assert "Heart_rate/Ch_0/Data/heart_rate" in heads["a.h5"].datasets
-    assert heads["broken.h5"].decode_error is not None
-
-
-def test_flat_scan_pads_short_arrays(spark, scratch):
-    tree = {"timestamps": [1.0, 2.0, 3.0], "HR": [60.0, 61.0, 62.0], "Steps": [1.0, 1.0],
-            "X": [0.1, 0.2, 0.3], "Y": [0.0, 0.0, 0.0], "Z": [9.8, 9.8, 9.8]}
-    write(scratch, "w.hdf5", {"tree": tree, "attrs": {"deviceid": "D7"}})
-    write(scratch, "w.HDF5", {"tree": tree})
-    rows = sorted(hdf5.scan_flat(spark, scratch, opener=fake_opener).collect(), key=lambda r: r.pos)
-    assert [r.pos for r in rows] == [0, 1, 2]
-    assert rows[2].Steps is None and rows[2].HR == 62.0
+import pyarrow.parquet as pq
+import pytest
+
+from pulsefold.sources.hdf5 import StoredFile, _zipped, decode, scan_headers, scan_samples
+from tests.conftest import data_root
+
+
+@pytest.fixture(scope="module")
+def good_file():
+    files = pq.read_table(os.path.join(data_root(), "sf0.001", "stored_files.parquet")).to_pylist()
+    for f in files:
+        if f["layout"] == "flat":
+            try:
+                return f["content"], decode(f["content"], "flat")
+            except ValueError:
+                continue
+    pytest.fail("no readable file")
+
+
+def test_short_arrays_end_in_nulls_and_keep_nan():
+    rows, = _zipped({"t": np.array([1.0, np.nan, 3.0]), "value": np.array([5.0]), "none": None}, {"file_id": 1})
+    assert rows["t"].null_count == 0 and np.isnan(rows["t"][1].as_py())
+    assert rows["value"].to_pylist() == [5.0, None, None]
+    assert rows["none"].null_count == 3
+
+
+def test_broken_files_are_reported_and_harm_no_other(spark, good_file):
+    content, (_, arrays) = good_file
+    # Made up for the test: the same file whole, cut short, overwritten at its start and at its root group, and empty.
+    root = StoredFile(content).root
+    files = [(1, content), (2, content[:len(content) // 2]), (3, b"\0" * 16 + content[16:]), (4, b""), (5, None),
+             (6, content[:root] + b"\xff" * 16 + content[root + 16:])]
+    df = spark.createDataFrame([(i, None if c is None else bytearray(c)) for i, c in files], "file_id long, content binary")
+    heads = {r.file_id: r for r in scan_headers(df, "flat").collect()}
+    assert heads[1].decode_error is None
+    assert all(heads[i].decode_error for i in (2, 3, 4, 5, 6))
+    samples = scan_samples(df, "flat").collect()
+    assert {r.file_id for r in samples} == {1}
+    assert len(samples) == max(map(len, arrays.values()))
