@@ -39,7 +39,8 @@ NOTICES = {
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
 }
 
-_SEEDS = mixed(np.arange(1, BANDS + 1, dtype=np.uint64))
+# Odd factors: each puts all hashes in an order of its own.
+_FACTORS = mixed(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 class Templates:
@@ -51,9 +52,10 @@ class Templates:
         for i, (_, found) in enumerate(self.sets):
             if len(found):
                 step = 1 << int(len(found) - 1).bit_length()
-                for key in mixed(found[:, None] ^ _SEEDS).min(axis=0).tolist():
+                for key in (found[:, None] * _FACTORS).min(axis=0).tolist():
                     self.bands[step][key].append(i)
-        self.keys = {step: np.array(sorted(keys), np.uint64) for step, keys in self.bands.items()}
+        self.keys = {step: np.array(sorted(keys), np.uint64) for step, keys in sorted(self.bands.items())}
+        self.hints = {step: np.isin(np.arange(1 << 16), keys.astype(np.uint16)) for step, keys in self.keys.items()}
 
     def find(self, text: str | None) -> dict[str, tuple[float, int]]:
         """The notices in a whole text: share of their shingles found and first word of the window."""
@@ -61,13 +63,21 @@ class Templates:
         hashes = shingle_hashes(text)
         if not len(hashes):
             return found
-        values = mixed(hashes[:, None] ^ _SEEDS)
+        values = hashes[:, None] * _FACTORS
+        # Least values of blocks of 1, 2, 4 ... shingles, each from the blocks half as long.
+        blocks, length = values, 1
         for step, keys in self.keys.items():
-            # Windows of two steps that start a step apart, from the least values of each step.
-            least = np.minimum.reduceat(values, np.arange(0, len(values), step), axis=0)
-            least[:-1] = np.minimum(least[:-1], least[1:])
-            at = np.minimum(keys.searchsorted(least), len(keys) - 1)
-            for window in np.flatnonzero((keys[at] == least).any(axis=1)).tolist():
+            while length < step:
+                last = blocks[len(blocks) // 2 * 2:]
+                blocks = np.concatenate([np.minimum(blocks[:-1:2], blocks[1::2]), last])
+                length *= 2
+            # Windows of two blocks that start a block apart.
+            least = np.concatenate([np.minimum(blocks[:-1], blocks[1:]), blocks[-1:]])
+            # A look at 16 bits rules out nearly all windows before the search for whole values.
+            windows = np.flatnonzero(self.hints[step][least.astype(np.uint16)].any(axis=1))
+            seen = least[windows]
+            at = np.minimum(keys.searchsorted(seen), len(keys) - 1)
+            for window in windows[(keys[at] == seen).any(axis=1)].tolist():
                 part = hashes[window * step:(window + 2) * step]
                 for i in {i for k in least[window].tolist() for i in self.bands[step].get(k, ())}:
                     name, wanted = self.sets[i]
