@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from math import ceil, log2
 
 import numpy as np
@@ -18,20 +19,20 @@ from pulsefold.llm.shingles import shingle_hashes
 # that takes 3 / 7 * (n + m) shared shingles, and m is between 3 / 4 n and 4 / 3 n.
 #
 # Each document shows the HEAD of its shingles that hash lowest.  What two linked
-# documents share is spread over both heads: at least SHARED of either's shingles lie in
+# documents share is spread over both heads: at least HEAD - 1/4 of either's shingles lie in
 # both, for any HEAD from a quarter up (3/4 - (1 - HEAD), at the least m).
 HEAD = 0.35
-SHARED = HEAD - 0.25
 BLOCK = 2048  # documents that one search compares
+HEADS = "doc_id long, n long, sum long, mix long, head array<long>"
 
 
-def _heads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _heads(batches: Iterator[pd.DataFrame], part: float = HEAD) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for key, text in zip(batch["doc_id"], batch["text"]):
             found = np.unique(shingle_hashes(text))
             n = len(found)
-            head = found[:ceil(HEAD * n)]
+            head = found[:ceil(part * n)]
             rows.append((key, n, int(found.sum(dtype=np.uint64).view(np.int64)),
                          int(np.bitwise_xor.reduce(found * found | np.uint64(1)).view(np.int64)) if n else 0,
                          head.view(np.int64)))
@@ -90,19 +91,20 @@ def _search(batch: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([(ids[a], ids[b]) for a, b in divide_skip(sets)], columns=["a", "b"]).astype("int64")
 
 
-def _candidates(heads: DataFrame) -> DataFrame:
+def _candidates(heads: DataFrame, part: float = HEAD) -> DataFrame:
     """(doc_id, root): documents that may have a partner, with those they may link to under one root.
 
-    A linked document shares SHARED of its shingles within its head, and at
-    least one of them is among the rarest that it shares.  Texts that merely
-    quote a common passage share too little or only frequent shingles.
+    ``heads`` show ``part`` of each document's shingles.  A linked document shares
+    part - 1/4 of its shingles within its head, and at least one of them is
+    among the rarest that it shares.  Texts that merely quote a common passage
+    share too little or only frequent shingles.
     """
     shown = heads.select("doc_id", "n", F.explode("head").alias("token"))
     # Frequency and first document come from one shuffle of the rows; a long list spills to disk.
     same = Window.partitionBy("token")
     listed = shown.select("doc_id", "n", F.count(F.lit(1)).over(same).alias("df"),
                           F.min("doc_id").over(same).alias("first")).where("df > 1")
-    least = F.ceil(F.col("n") * F.lit(SHARED) - 1e-6).cast("int")
+    least = F.ceil(F.col("n") * F.lit(part - 0.25) - 1e-6).cast("int")
     shared = (listed.groupBy("doc_id", "n")
               .agg(F.sort_array(F.collect_list(F.struct("df", "first"))).alias("lists"))
               .where(F.size("lists") >= least))
@@ -114,33 +116,52 @@ def _candidates(heads: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node")).distinct().join(roots, "node").withColumnRenamed("node", "doc_id")
 
 
-def near_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def _families(suspects: DataFrame, found: DataFrame, block: int) -> DataFrame:
+    """``found`` with families of more than ``block`` documents parted by all of their shingles.
+
+    Passages that make up a third of many texts chain them into one family,
+    which grows with the corpus.  Where whole sets are shown, a document has to
+    share three quarters of its shingles to stay, so few such chains hold.
+    """
+    large = stored(found.groupBy("root").count().where(F.col("count") > block).select("root"))
+    if large.isEmpty():
+        return found
+    whole = (suspects.join(large, "root", "left_semi").select("doc_id", "text")
+             .mapInPandas(partial(_heads, part=1.0), HEADS))
+    parted = _candidates(whole, 1.0)
+    return stored(found.join(large, "root", "left_anti").select("doc_id", "root").unionAll(parted.select("doc_id", "root")))
+
+
+def near_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", block: int = BLOCK) -> DataFrame:
     """One row per document: the size of its shingle set and the least key of its component.
 
     Documents with the same set form a class, and classes link where their sets
-    are alike enough.  A document without words links with nothing.  Keys are
+    are alike enough.  A document without words links with nothing.  ``block`` is
+    how many documents one search compares; it does not change the result.  Keys are
     whole numbers; rows without one are left out, repeated rows count as copies,
     and an empty table gives no rows.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
-    heads = stored(texts.mapInPandas(_heads, "doc_id long, n long, sum long, mix long, head array<long>"))
+    heads = stored(texts.mapInPandas(_heads, HEADS))
     same = ["n", "sum", "mix"]
     classes = heads.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     members = stored(heads.select("doc_id", *same).join(classes, same, "left")
                      .select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")))
     copies = members.where("doc_id != first").select("doc_id")
     found = stored(_candidates(heads.join(copies, "doc_id", "left_anti")))
+    suspects = stored(texts.join(found, "doc_id"))
+    found = _families(suspects, found, block)
     # Small families share a search; each pair of blocks of a large one has its own.
     sizes = found.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
-    searches = max(1, found.count() // BLOCK)
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    searches = max(1, found.count() // block)
+    blocks = F.ceil(F.col("size") / block).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(
         F.col("root").alias("of"), F.least(b, F.col("own")).alias("i"), F.greatest(b, F.col("own")).alias("j")))
     together = F.array(F.struct(F.pmod(F.xxhash64("root"), F.lit(searches)).alias("of"), F.lit(-1).alias("i"), F.lit(-1).alias("j")))
     dealt = (found.join(sizes, "root").withColumn("blocks", blocks).withColumn("own", own)
              .select("doc_id", F.explode(F.when(F.col("blocks") > 1, pairs).otherwise(together)).alias("search")))
-    links = stored(texts.join(dealt, "doc_id").groupBy("search").applyInPandas(_search, "a long, b long"))
+    links = stored(suspects.drop("root").join(dealt, "doc_id").groupBy("search").applyInPandas(_search, "a long, b long"))
     roots = components(links)
     return (members.join(roots.withColumnRenamed("node", "first"), "first", "left")
             .select(F.col("doc_id").alias(key), F.col("n").alias("n_shingles"),

@@ -80,7 +80,8 @@ def test_exact_groups(docs, texts):
             assert row.text_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_near_groups(docs, texts):
+@pytest.mark.parametrize("block", [near.BLOCK, 3])
+def test_near_groups(docs, texts, block):
     sets = {}
     for key, text in texts.items():
         w = text.encode().lower().split()
@@ -91,7 +92,7 @@ def test_near_groups(docs, texts):
             if b < a and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) > 0:
                 old, new = max(root[a], root[b]), min(root[a], root[b])
                 root = {k: new if v == old else v for k, v in root.items()}
-    found = by_id(near.near_groups(docs))
+    found = by_id(near.near_groups(docs, block=block))
     assert {k: (r.n_shingles, r.component_id) for k, r in found.items()} == {k: (len(sets[k]), root[k]) for k in sets}
 
 
