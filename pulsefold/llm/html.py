@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 from html import unescape
@@ -20,42 +21,67 @@ ATTRIBUTES = re.compile(r"""(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"
 # Elements by their role in HTML.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style noscript template textarea title iframe svg math select object canvas".split())
-ASIDE = frozenset("nav header footer aside form menu dialog button head".split()) | RAW
+ASIDE = frozenset("nav header footer aside menu dialog button".split()) | RAW
 BLOCKS = frozenset("""address article aside blockquote body center dd details div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr
 ul""".split())
 # Elements that end an open element of the given kinds when their end tag was left out.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
-# Words in class, id or role that mark a part beside the article.
-BESIDE = frozenset("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments
-complementary contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice
-pagination popup promo related search share sharing sidebar social sponsor sponsored subscribe widget""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+# How surely a part stands beside the article: by its place on the page, as an advert, as readers'
+# comments, or by its element.  All but the last are hints, which a part that holds the article overrules.
+PLACE, ADVERT, COMMENT, CERTAIN = 1, 2, 3, 4
+# Names in class, id or role that give such a hint.
+NAMES = dict.fromkeys("""banner breadcrumb breadcrumbs complementary contentinfo cookie cookies footer masthead menu modal
+nav navbar navigation newsletter notice pagination popup promo related search share sharing sidebar social subscribe
+widget""".split(), PLACE)
+NAMES |= dict.fromkeys("ad ads advert advertisement adverts advertising sponsor sponsored".split(), ADVERT)
+NAMES |= dict.fromkeys("comment comments disqus".split(), COMMENT)
+# Words that leave the meaning of such a name as it is: "comments-area" are comments, "comments-open" is not.
+PLAIN = frozenset("""area bar block box buttons container icons inner left links list outer panel posts right section
+signup site slot unit wrap wrapper""".split())
 WHITE = re.compile(r"[\s\x1c-\x1f]+")
 
 
 class Node:
     """An element with the counts that its density needs, its subtree included."""
 
-    __slots__ = ("tag", "parent", "parts", "beside", "chars", "tags", "link_chars", "links", "density", "below")
+    __slots__ = ("tag", "parent", "parts", "beside", "wide", "chars", "tags", "link_chars", "links", "density", "below")
 
-    def __init__(self, tag: str, parent: Node | None, beside: bool):
+    def __init__(self, tag: str, parent: Node | None, beside: int):
         self.tag, self.parent, self.beside = tag, parent, beside
+        self.wide = tag in BLOCKS  # a block, or an element around blocks
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.links = 0
         self.density = self.below = 0.0
 
 
-def is_beside(tag: str, attributes: str) -> bool:
+@functools.lru_cache(maxsize=4096)
+def named_beside(names: str) -> int:
+    """The surest hint among whole names; a name counts if all its words are hints, plain words or numbers."""
+    surest = 0
+    for name in names.lower().split():
+        words = [w for w in re.split(r"[-_]+", name) if w]
+        if all(w in NAMES or w in PLAIN or w.isdecimal() for w in words):
+            surest = max([surest, *(NAMES.get(w, 0) for w in words)])
+    return surest
+
+
+def beside(tag: str, attributes: str) -> int:
+    """How surely an element stands beside the article; 0 if nothing says so."""
     if tag in ASIDE:
-        return True
+        return CERTAIN
+    surest = PLACE if tag == "form" else 0
     for name, value in ATTRIBUTES.findall(attributes) if attributes else ():
-        name, value = name.lower(), value.strip("\"'").lower()
-        if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
-        if name in ("class", "id", "role") and not BESIDE.isdisjoint(re.split(r"[^a-z0-9]+", value)):
-            return True
-    return False
+        name, value = name.lower(), value.strip("\"'")
+        if name == "hidden" or (name == "aria-hidden" and value.lower() == "true"):
+            return CERTAIN
+        # The id of a heading or section is often made from its title, which may be any word.
+        if name in ("class", "role") or (name == "id" and tag != "section" and tag not in HEADINGS):
+            surest = max(surest, named_beside(value))
+    return surest
 
 
 def parse(html: str) -> tuple[Node, list[Node]]:
@@ -71,7 +97,7 @@ def parse(html: str) -> tuple[Node, list[Node]]:
             here.parts.append(html[at:found.start()])
         at = found.end()
         tag = (found[2] or "").lower()
-        if not tag or tag in ("html", "body"):
+        if not tag or tag in ("html", "head", "body"):
             continue
         if found[1]:
             node = here
@@ -94,7 +120,7 @@ def parse(html: str) -> tuple[Node, list[Node]]:
             if node.tag in depth:
                 here = node.parent
             node = node.parent
-        node = Node(tag, here, is_beside(tag, found[3]))
+        node = Node(tag, here, beside(tag, found[3]))
         nodes.append(node)
         here.parts.append(node)
         if tag in RAW:
@@ -106,10 +132,15 @@ def parse(html: str) -> tuple[Node, list[Node]]:
 
 
 def weigh(nodes: list[Node]) -> None:
-    """Composite text density of every node: characters per tag, lowered where links make up the text."""
+    """Composite text density of every node: characters per tag, lowered where links make up the text.
+
+    ``nodes`` are in page order; what is not among them does not count.
+    """
+    for node in nodes:
+        node.chars = sum(len(p.strip()) for p in node.parts if p.__class__ is str)
+        node.tags = node.link_chars = node.links = 0
+        node.density = node.below = 0.0
     for node in reversed(nodes):  # children before their parents
-        if not node.beside:
-            node.chars += sum(len(p.strip()) for p in node.parts if p.__class__ is str)
         if node.tag == "a":
             node.link_chars, node.links = node.chars, node.links + 1
         if node.parent:
@@ -118,6 +149,7 @@ def weigh(nodes: list[Node]) -> None:
             up.tags += node.tags + 1
             up.link_chars += node.link_chars
             up.links += node.links
+            up.wide |= node.wide
     body = nodes[0]
     share = body.link_chars / max(body.chars, 1)
     for node in nodes:
@@ -129,6 +161,42 @@ def weigh(nodes: list[Node]) -> None:
             node.parent.below += node.density
 
 
+def within(nodes: list[Node], surest: int) -> list[Node]:
+    """The nodes that are in no part marked more surely than ``surest``."""
+    left_out, found = set(), []
+    for node in nodes:
+        if node.beside > surest or node.parent in left_out:
+            left_out.add(node)
+        else:
+            found.append(node)
+    return found
+
+
+def overrule_hints(nodes: list[Node]) -> None:
+    """Takes the hints from all parts that hold the article.
+
+    That is a main element or a long article element, if the page has one outside
+    of comments, and else the longest paragraph, links not counted.
+    """
+    if not any(0 < node.beside < CERTAIN for node in nodes):
+        return
+    weigh(within(nodes, COMMENT))
+    own = [n for n in within(nodes, ADVERT) if n.tag in ("main", "article") and n.chars]
+    # Teasers of other articles are short.
+    longest = max((n.chars for n in own), default=0)
+    held = [n for n in own if n.tag == "main" or 2 * n.chars >= longest]
+    for surest in (PLACE, COMMENT):
+        if not held:
+            own_text = {n: n.chars - n.link_chars for n in within(nodes, surest)}
+            for node in own_text:
+                if node.wide and node.parent:
+                    own_text[node.parent] -= node.chars - node.link_chars
+            held = [n for n in [max(own_text, key=own_text.get)] if own_text[n]]
+    for node in held:
+        while node:
+            node.beside, node = 0, node.parent
+
+
 def main_node(root: Node, nodes: list[Node]) -> Node:
     """The subtree with the greatest density sum, widened to all that is as dense as its path allows."""
     best = max(nodes, key=lambda n: n.below)
@@ -182,6 +250,8 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     root, nodes = parse(html)
+    overrule_hints(nodes)
+    nodes = within(nodes, 0)
     weigh(nodes)
     return "\n".join(blocks_of(main_node(root, nodes)))
 

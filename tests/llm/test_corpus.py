@@ -196,6 +196,23 @@ def test_main_text(page, text):
     assert html.main_text(page) == text
 
 
+STORY = "<p>A long paragraph of the story, with many words in it.</p>"
+TOLD = "A long paragraph of the story, with many words in it."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f'<div><div class="content has-sidebar">{STORY}</div></div>', TOLD),
+    (f'<article class="post comments-open">{STORY}</article>', TOLD),
+    (f'<article><section id="related-work">{STORY}</section><h2 id="cookies">Baking</h2>{STORY}</article>',
+     f"{TOLD}\nBaking\n{TOLD}"),
+    (f'<div class="widget"><article>{STORY}</article></div><div class="related"><article>More</article></div>', TOLD),
+    (f'<div class="sidebar">{STORY}</div><p>Hi</p>', f"{TOLD}\nHi"),
+    (f'<form>{STORY}<div class="share-buttons">Share</div></form>', TOLD),
+])
+def test_a_name_does_not_remove_the_article(page, text):
+    assert html.main_text(page) == text
+
+
 @pytest.mark.parametrize("operator", [
     quality.judge, exact.exact_groups, near.near_groups, repeats.remove_repeats, mixing.mix, sharding.shard,
     lambda d: packing.pack(d, packing.tokenizer_path()), licenses.scan], ids=range(8))
