@@ -197,19 +197,53 @@ def overrule_hints(nodes: list[Node]) -> None:
             node.beside, node = 0, node.parent
 
 
-def main_node(root: Node, nodes: list[Node]) -> Node:
-    """The subtree with the greatest density sum, widened to all that is as dense as its path allows."""
+def keep_article(root: Node, nodes: list[Node]) -> None:
+    """Marks what is not article text around the subtree with the greatest density sum.
+
+    That subtree stays whole.  Around it, all text stays but for parts that are mostly
+    links and less dense than the way from the subtree to the body.  A linked heading
+    stays with the block below it, and a paragraph with words of its own beside its links.
+    """
     best = max(nodes, key=lambda n: n.below)
-    # The least dense node on the way to the body is what main text on this page may go down to.
-    threshold, node = best.density, best
+    way, node = {best}, best
     while node.parent:
-        threshold = min(threshold, node.density) if node.density else threshold
-        node = node.parent
-    node = best
-    while node.parent and node.parent.parent and node.parent.density >= threshold:
         node = node.parent
-    # Text that stands right in the body belongs to the article too.
-    return root if node.parent is root and any(p.__class__ is str and p.strip() for p in root.parts) else node
+        way.add(node)
+    threshold = min((n.density for n in way if n.density), default=0.0)
+    open_ = [root] if best is not root else []
+    while open_:
+        node = open_.pop()
+        kept: list[Node | str] = []
+        run: list[Node | str] = []  # text and inline elements between two blocks
+        follows = False  # whether the next block stays
+
+        def end_run() -> None:
+            chars = sum(len(p.strip()) if p.__class__ is str else p.chars for p in run)
+            if 2 * sum(p.link_chars for p in run if p.__class__ is not str) <= chars:
+                kept.extend(run)
+            run.clear()
+
+        for part in reversed(node.parts):
+            if part.__class__ is str or not part.wide:
+                if part.__class__ is str or not part.beside:
+                    run.append(part)
+                continue
+            end_run()
+            kept.append(part)
+            if part.beside:
+                continue
+            if part in way:
+                follows = True
+                if part is not best:
+                    open_.append(part)
+            elif (2 * part.link_chars <= part.chars or part.density >= threshold or (follows and part.tag in HEADINGS)
+                  or (part.tag == "p" and part.chars - part.link_chars > 2 * part.links)):
+                follows = True
+            else:
+                follows = False
+                open_.append(part)
+        end_run()
+        node.parts = kept[::-1]
 
 
 def blocks_of(top: Node) -> list[str]:
@@ -253,7 +287,8 @@ def main_text(html: str | None) -> str:
     overrule_hints(nodes)
     nodes = within(nodes, 0)
     weigh(nodes)
-    return "\n".join(blocks_of(main_node(root, nodes)))
+    keep_article(root, nodes)
+    return "\n".join(blocks_of(root))
 
 
 def _extracted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -213,6 +213,19 @@ def test_a_name_does_not_remove_the_article(page, text):
     assert html.main_text(page) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    (f"<h1>Title</h1><div>{STORY * 3}</div>", "\n".join(["Title", TOLD, TOLD, TOLD])),
+    (f"<section>{STORY * 3}</section><section><h2>Notes</h2><p>See <a href=x>the guide</a>.</p></section>",
+     "\n".join([TOLD, TOLD, TOLD, "Notes", "See the guide."])),
+    (f"<div><a href=/>Home</a> | <a href=/n>News</a></div><h1><a href=x>Title</a></h1><div>{STORY * 2}</div>"
+     "<ul><li><a href=a>One</a><li><a href=b>Two</a></ul>", "\n".join(["Title", TOLD, TOLD])),
+    # Made-up readers' comments that are longer than the text they are about.
+    (f'<div class="post">{STORY}</div><div class="comments">{f"<p>{TOLD * 9}</p>" * 3}</div>', TOLD),
+])
+def test_all_text_around_the_densest_part_stays(page, text):
+    assert html.main_text(page) == text
+
+
 @pytest.mark.parametrize("operator", [
     quality.judge, exact.exact_groups, near.near_groups, repeats.remove_repeats, mixing.mix, sharding.shard,
     lambda d: packing.pack(d, packing.tokenizer_path()), licenses.scan], ids=range(8))
