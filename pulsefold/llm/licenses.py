@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.llm.common import table
-from pulsefold.llm.shingles import mixed, shingle_hashes
+from pulsefold.llm.shingles import SHINGLE, Spans, mixed
 
 CONTAINED = 0.75
 # A notice lies whole in some window twice its length, so the two share at least
@@ -23,6 +25,7 @@ BANDS = 24
 NOTICES = {
     "MIT": [
         "Released under the MIT License.",
+        "under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the \"Software\"), to deal in the Software without restriction"],
     "Apache-2.0": [
@@ -35,63 +38,123 @@ NOTICES = {
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "under CC BY-NC 4.0"],
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "All rights reserved": ["All rights reserved."],
 }
 
-# Odd factors: each puts all hashes in an order of its own.
-_FACTORS = mixed(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
+_MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+
+
+def spaced(text: str | None) -> bytes:
+    """A text in small letters A-Z with a space for each byte of punctuation, so that places stay."""
+    data = (text or "").encode().lower().translate(_MARKS)
+    if not data.isascii():  # curly quotes, dashes, and signs such as the copyright sign
+        data = re.sub(rb"\xc2[\xa0-\xbf]", b"  ", re.sub(rb"\xe2\x80[\x80-\xbf]", b"   ", data))
+    return data
+
+
+class Words:
+    """Hashes of a text's runs of words, of any length."""
+
+    def __init__(self, data: bytes):
+        joined = b" ".join(data.split())
+        self.spans = Spans(joined)
+        gaps = np.flatnonzero(self.spans.bytes == 32)
+        self.starts, self.ends = np.append(0, gaps + 1), np.append(gaps, len(joined))
+        self.count = len(self.starts) if joined else 0
+
+    def shingles(self, size: int) -> np.ndarray:
+        if self.count < size:
+            return np.zeros(0, np.uint64)
+        return self.spans.hashes(self.starts[:self.count - size + 1], self.ends[size - 1:])
+
+
+def windows_for(n: int) -> tuple[int, int, int]:
+    """(step, blocks, bands) of the windows for a notice of ``n`` shingles: one block could hold it whole."""
+    return 1 << int(n - 1).bit_length(), 2, BANDS
 
 
 class Templates:
-    """Notices by their MinHash bands, and the window lengths that suit them."""
+    """Notices by their MinHash bands, and the windows that suit them.
+
+    A notice of fewer words than a shingle has one shingle, as long as itself.
+    """
 
     def __init__(self, notices: dict[str, list[str]]):
-        self.sets = [(name, np.unique(shingle_hashes(t))) for name, texts in notices.items() for t in texts]
-        self.bands: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
-        for i, (_, found) in enumerate(self.sets):
-            if len(found):
-                step = 1 << int(len(found) - 1).bit_length()
-                for key in (found[:, None] * _FACTORS).min(axis=0).tolist():
-                    self.bands[step][key].append(i)
-        self.keys = {step: np.array(sorted(keys), np.uint64) for step, keys in sorted(self.bands.items())}
-        self.hints = {step: np.isin(np.arange(1 << 16), keys.astype(np.uint16)) for step, keys in self.keys.items()}
+        self.sets: list[tuple[str, np.ndarray]] = []
+        self.bands: dict[tuple[int, int, int], dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        self.counts: dict[tuple[int, int, int], int] = defaultdict(int)
+        for name, words in ((name, Words(spaced(t))) for name, texts in notices.items() for t in texts):
+            if not words.count:
+                continue
+            size = min(SHINGLE, words.count)
+            hashes = words.shingles(size)
+            step, blocks, bands = windows_for(len(hashes))
+            kind = size, step, blocks
+            self.counts[kind] = max(self.counts[kind], bands)
+            self.sets.append((name, np.unique(hashes)))
+            self.bands[kind][-1].append(len(self.sets) - 1)
+        # Odd factors: each puts all hashes in an order of its own.
+        self.factors = mixed(np.arange(1, max(self.counts.values(), default=0) + 1, dtype=np.uint64)) | np.uint64(1)
+        for kind, found in self.bands.items():
+            for i in found.pop(-1):
+                for key in (self.sets[i][1][:, None] * self.factors[:self.counts[kind]]).min(axis=0).tolist():
+                    found[key].append(i)
+        self.keys = {kind: np.array(sorted(self.bands[kind]), np.uint64) for kind in sorted(self.bands)}
+        self.hints = {kind: np.isin(np.arange(1 << 16), keys.astype(np.uint16)) for kind, keys in self.keys.items()}
 
     def find(self, text: str | None) -> dict[str, tuple[float, int]]:
         """The notices in a whole text: share of their shingles found and first word of the window."""
         found: dict[str, tuple[float, int]] = {}
-        hashes = shingle_hashes(text)
-        if not len(hashes):
-            return found
-        values = hashes[:, None] * _FACTORS
-        # Least values of blocks of 1, 2, 4 ... shingles, each from the blocks half as long.
-        blocks, length = values, 1
-        for step, keys in self.keys.items():
+        data = spaced(text)
+        words = Words(data)
+        size = length = 0
+        for kind, keys in self.keys.items():
+            if kind[0] != size:
+                size, length = kind[0], 1
+                hashes = words.shingles(size)
+                most = max(n for k, n in self.counts.items() if k[0] == size)
+                values = hashes[:, None] * self.factors[:most]
+            if not len(hashes):
+                continue
+            _, step, blocks = kind
+            # Least values of blocks of 1, 2, 4 ... shingles, each from the blocks half as long.
             while length < step:
-                last = blocks[len(blocks) // 2 * 2:]
-                blocks = np.concatenate([np.minimum(blocks[:-1:2], blocks[1::2]), last])
+                last = values[len(values) // 2 * 2:]
+                values = np.concatenate([np.minimum(values[:-1:2], values[1::2]), last])
                 length *= 2
-            # Windows of two blocks that start a block apart.
-            least = np.concatenate([np.minimum(blocks[:-1], blocks[1:]), blocks[-1:]])
+            # Windows start a block apart; a text shorter than a window is one window.
+            part = values[:, :self.counts[kind]]
+            count = max(len(part) - blocks + 1, 1)
+            least = part[:count]
+            for i in range(1, min(blocks, len(part))):
+                least = np.minimum(least, part[i:i + count])
             # A look at 16 bits rules out nearly all windows before the search for whole values.
-            windows = np.flatnonzero(self.hints[step][least.astype(np.uint16)].any(axis=1))
-            seen = least[windows]
+            likely = np.flatnonzero(self.hints[kind][least.astype(np.uint16)].any(axis=1))
+            seen = least[likely]
             at = np.minimum(keys.searchsorted(seen), len(keys) - 1)
-            for window in windows[(keys[at] == seen).any(axis=1)].tolist():
-                part = hashes[window * step:(window + 2) * step]
-                for i in {i for k in least[window].tolist() for i in self.bands[step].get(k, ())}:
+            for window in likely[(keys[at] == seen).any(axis=1)].tolist():
+                inside = hashes[window * step:(window + blocks) * step]
+                for i in {i for k in least[window].tolist() for i in self.bands[kind].get(k, ())}:
                     name, wanted = self.sets[i]
-                    share = float(np.isin(wanted, part).mean())
+                    share = float(np.isin(wanted, inside).mean())
                     if share >= CONTAINED and share > found.get(name, (0.0, 0))[0]:
                         found[name] = (share, window * step)
-        return found
+        return {name: (share, word_at(text, data, nth)) for name, (share, nth) in found.items()}
+
+
+def word_at(text: str, data: bytes, nth: int) -> int:
+    """The place among the words of ``text``, as white space parts them, of the nth word of ``data``."""
+    start = next(m.start() for i, m in enumerate(re.finditer(rb"\S+", data)) if i == nth)
+    return len((text.encode()[:start] + b"x").split()) - 1
 
 
 def scan(docs: DataFrame, notices: dict[str, list[str]] | None = None, text: str = "text", key: str = "doc_id") -> DataFrame:
     """(key, licence, containment, word): each licence that a document names, with its best window.
 
     A notice counts when a window holds three quarters or more of its five-word
-    shingles.  Null and empty texts, and documents without a notice, give no
+    shingles, or all of a shorter notice; punctuation does not matter.  Null and empty texts, and documents without a notice, give no
     row; repeated rows are scanned each.
     """
     wanted = NOTICES if notices is None else notices

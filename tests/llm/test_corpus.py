@@ -186,6 +186,17 @@ def test_license_notices(spark):
     assert sorted((r.doc_id, r.licence) for r in found) == [(1, "GPL-3.0"), (4, "GPL-3.0")]
 
 
+def test_every_notice_is_found_in_running_text():
+    templates = licenses.Templates(licenses.NOTICES)
+    for name, notices in licenses.NOTICES.items():
+        for notice in notices:
+            for before in range(0, 70, 7):
+                text = "word " * before + f"(it is {notice.rstrip('.')}, and so on" + " more" * 50
+                assert name in templates.find(text), notice
+    assert set(templates.find("Copyright \u00a9 - Ann. \u201cAll rights reserved\u201d; more")) == {"All rights reserved"}
+    assert "Apache-2.0" in templates.find('Licensed under the Apache License, Version 2.0 (the "License");')
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<script>x()</script>", ""), ("plain &amp; simple", "plain & simple"),
     ("<nav><a href=/>Menu</a></nav><article><h1>A  title</h1><p>One<br>two<p>Three</article><footer>(c)</footer>",
