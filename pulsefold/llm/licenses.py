@@ -6,6 +6,7 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
@@ -16,10 +17,7 @@ from pulsefold.llm.common import table
 from pulsefold.llm.shingles import SHINGLE, Spans, mixed
 
 CONTAINED = 0.75
-# A notice lies whole in some window twice its length, so the two share at least
-# half of their shingles, or 3/8 if a quarter of the notice differs.  One hash a band
-# misses it in all bands with a chance of (1 - 3/8) ** 24, about 1 in 80,000.
-BANDS = 24
+MISSED = 1 / 80_000  # the most that chance may hide of notices with CONTAINED of their shingles
 
 # Customary wording of common licence notices.
 NOTICES = {
@@ -71,8 +69,17 @@ class Words:
 
 
 def windows_for(n: int) -> tuple[int, int, int]:
-    """(step, blocks, bands) of the windows for a notice of ``n`` shingles: one block could hold it whole."""
-    return 1 << int(n - 1).bit_length(), 2, BANDS
+    """(step, blocks, bands) of the windows for a notice of ``n`` shingles.
+
+    A window is some blocks of ``step`` shingles, enough for one to hold the whole notice
+    wherever it starts.  If the least share of the notice is there, each band
+    finds it with a chance of what the two have in common, out of all their shingles.
+    """
+    step = max(1, 1 << int(n - 1).bit_length() - 2) if n > 2 else 1
+    blocks = n if step == 1 else -(-(n - 1) // step) + 1
+    shared = ceil(CONTAINED * n)
+    alike = shared / (blocks * step + n - shared)
+    return step, blocks, 1 if alike == 1 else ceil(log(MISSED) / log(1 - alike))
 
 
 class Templates:

@@ -193,10 +193,18 @@ def test_every_notice_is_found_in_running_text():
             for before in range(0, 70, 7):
                 text = "word " * before + f"(it is {notice.rstrip('.')}, and so on" + " more" * 50
                 assert name in templates.find(text), notice
-    assert set(templates.find("Copyright \u00a9 - Ann. \u201cAll rights reserved\u201d; more")) == {"All rights reserved"}
+    assert templates.find("Copyright \u00a9 - Ann. \u201cAll rights reserved\u201d; more") == {"All rights reserved": (1.0, 4)}
     assert "Apache-2.0" in templates.find('Licensed under the Apache License, Version 2.0 (the "License");')
 
 
+def test_changed_notices_are_found_wherever_they_stand():
+    # All but the last four words of the notice: 13 of its 17 shingles, among made-up words.
+    rng, templates = random.Random(7), licenses.Templates(licenses.NOTICES)
+    notice = licenses.NOTICES["BSD"][0].rsplit(" ", 4)[0]
+    filler = lambda: " ".join(str(rng.random()) for _ in range(rng.randint(30, 60)))
+    assert all("BSD" in templates.find(f"{filler()} {notice} {filler()}") for _ in range(3000))
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<script>x()</script>", ""), ("plain &amp; simple", "plain & simple"),
     ("<nav><a href=/>Menu</a></nav><article><h1>A  title</h1><p>One<br>two<p>Three</article><footer>(c)</footer>",
