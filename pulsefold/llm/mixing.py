@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +54,8 @@ def tilted_rate(size: Column, target: Column) -> Column:
     return F.when(target > 0, F.exp(lam)).otherwise(F.lit(0.0))
 
 
-def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
+def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id",
+        carry: Sequence[str] = ()) -> DataFrame:
     """One row per document: how often (``copies``) and with how many words (``taken``) the mix uses it.
 
     Rates are rounded so that each source meets its target to within a few
@@ -63,8 +66,9 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str =
     A null text has no words and one free copy; documents without a source form
     a source of their own.  Rows that repeat a key are treated alike, and an
     empty table gives no rows.  The same input always gives the same mix.
+    Columns named in ``carry`` go along with their rows.
     """
-    rows = stored(docs.select(F.col(key), F.col(source).alias("source"),
+    rows = stored(docs.select(F.col(key), *carry, F.col(source).alias("source"),
                               F.size(words(F.col(text))).cast("long").alias("size")))
     targets = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
                      .withColumn("rate", tilted_rate(F.col("source_size"), F.col("target")))
@@ -83,7 +87,7 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str =
     copies = F.col("whole") + (took | F.array_contains("fill", F.col("at"))).cast("long")
     return (placed.join(extra, ["unnamed", "name"])
             .withColumn("copies", F.when(F.col("size") == 0, F.lit(1)).otherwise(F.least(copies, F.lit(MOST_COPIES))))
-            .select(key, "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+            .select(key, *carry, "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
                     "copies", "rate", "source"))
 
 

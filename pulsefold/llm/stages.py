@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.llm.common import stored
@@ -13,29 +13,51 @@ from pulsefold.llm.packing import pack, tokenizer_path
 from pulsefold.llm.quality import judge
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(stored(dropped), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each stored row, as keys may repeat or be null."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    return rows.join(stored(dropped), "_row", "left_anti").drop("_row")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _without(docs, judge(docs).where(~F.col("kept")).select("doc_id"))
+    rows = _numbered(docs)
+    return _without(rows, judge(rows, key="_row").where(~F.col("kept")).select("_row"))
+
+
+def _place() -> Column:
+    """Which document of a group stands for it: the least key, null keys last, then the least row."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of equal texts."""
-    return _without(docs, exact_groups(docs).where(~F.col("kept")).select("doc_id"))
+    rows = _numbered(docs)
+    groups = exact_groups(rows.withColumn("_first", _place()), key="_first")
+    return _without(rows, groups.where(~F.col("kept")).select("_first._row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of near-duplicates."""
-    return _without(docs, near_groups(docs).where("doc_id != component_id").select("doc_id"))
+    rows = _numbered(docs)
+    groups = stored(near_groups(rows, key="_row").select("_row", "component_id"))
+    shared = groups.where("_row != component_id").select("component_id").distinct()
+    members = stored(groups.join(shared, "component_id", "left_semi").join(rows.select("_row", "doc_id"), "_row"))
+    first = members.groupBy("component_id").agg(F.min(_place()).alias("first")).select("first._row")
+    return _without(rows, members.join(first, "_row", "left_anti").select("_row"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    copies = mix(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
-    return docs.join(stored(copies), "doc_id").select(*docs.columns)
+    rows = _numbered(docs)
+    # Documents without a key are told apart by their texts, so that the mix does not depend on row numbers.
+    keyed = rows.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
+    copies = mix(keyed, key="_key", carry=["_row"]).where("copies > 0").select(
+        "_row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
+    return rows.join(stored(copies), "_row").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

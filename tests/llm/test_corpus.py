@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from pulsefold.llm import exact, html, licenses, mixing, near, packing, quality, repeats, sharding, toxicity
+from pulsefold.llm import exact, html, licenses, mixing, near, packing, quality, repeats, sharding, stages, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -245,6 +245,22 @@ def test_all_text_around_the_densest_part_stays(page, text):
     assert html.main_text(page) == text
 
 
+def test_stages_tell_rows_apart(spark):
+    # Made-up documents: one stored twice, two that share a key, and three without one.
+    rng = random.Random(5)
+    told = [" ".join(str(rng.randrange(10 ** 6)) for _ in range(40)) for _ in range(5)]
+    rows = [(1, told[0]), (1, told[0]), (2, told[1]), (2, "too short"), (None, told[2]), (None, told[3]), (None, told[0]),
+            (3, told[4])]
+    docs = spark.createDataFrame([(i, t, None, "s", None) for i, t in rows], SCHEMA)
+    run = lambda stage, d: Counter((r.doc_id, r.text) for r in stage(spark, d, "").collect())
+    assert run(stages.drop_low_quality, docs) == Counter(r for r in rows if r[1] != "too short")
+    once = Counter({r for r in rows if r != (None, told[0])})
+    assert run(stages.drop_copies, docs) == run(stages.drop_near_copies, docs) == once
+    mixed = run(stages.mix_sources, docs)
+    assert all(n <= 2 * rows.count(r) for r, n in mixed.items())
+    assert sum(n * len(t.split()) for (_, t), n in mixed.items()) == pytest.approx(1.5 * 282, abs=41)
+
+
 @pytest.mark.parametrize("operator", [
     quality.judge, exact.exact_groups, near.near_groups, repeats.remove_repeats, mixing.mix, sharding.shard,
     lambda d: packing.pack(d, packing.tokenizer_path()), licenses.scan], ids=range(8))
