@@ -18,7 +18,7 @@ from pulsefold.llm.common import stored, table, with_rank
 
 CAPACITY = 2048
 END_ID = 1
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, row long"
+PIECES = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, row long"
 
 # How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,17 +29,18 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     """A byte-level BPE tokenizer from its ``tokenizers`` JSON file.
 
     The file writes each byte as one printable character; ids follow the
-    order of the merges, which is the rank that the encoder needs.
+    order of the merges, which is the rank that the encoder needs.  Tokens added
+    to the model, such as the end of a text, are found whole where a text spells them out.
     """
     with open(path, encoding="utf-8") as f:
         model = json.load(f)
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {t["content"] for t in model["added_tokens"]}
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i
              for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def piece_lengths(tokens: int, capacity: int = CAPACITY) -> list[int]:
@@ -50,7 +51,7 @@ def piece_lengths(tokens: int, capacity: int = CAPACITY) -> list[int]:
 
 def _tokenized(path: str, capacity: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = load_tokenizer(path).encode_ordinary
+        encode = functools.partial(load_tokenizer(path).encode, allowed_special="all")
         for batch in batches:
             out = []
             for key, row, text in zip(batch["doc_id"], batch["row"], batch["text"]):
@@ -75,9 +76,10 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, text: str =
     A null or empty text is one piece that holds only the end token.  Repeated
     rows are packed each; an empty table gives no pieces.
     """
-    cut = docs.select(F.col(key).cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"),
+    # As text, keys keep all their digits in Python even beside a null.
+    cut = docs.select(F.col(key).cast("long").cast("string").alias("doc_id"), F.monotonically_increasing_id().alias("row"),
                       F.coalesce(F.col(text), F.lit("")).alias("text"))
-    pieces = stored(cut.mapInPandas(_tokenized(tokenizer, capacity), PIECES))
+    pieces = stored(cut.mapInPandas(_tokenized(tokenizer, capacity), PIECES).withColumn("doc_id", F.col("doc_id").cast("long")))
     placed = with_rank(pieces, ["length"], ["row", "start"], "nth")
     totals = pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n"))
     # Per class: full bins, then one sequence for each power of two in what is left.

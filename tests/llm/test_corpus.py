@@ -141,7 +141,9 @@ def test_packing_is_gapless_and_unpadded(docs, texts):
     from tokenizers import Tokenizer
     path = packing.tokenizer_path()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    # Made-up texts that spell out the end token, one without a key and one with a long key.
+    ended = {None: "one<|endoftext|> two", 2 ** 60 + 1: "<|endoftext|><|endoftext|>\n"}
+    docs, texts = docs.union(docs.sparkSession.createDataFrame([(k, t, None, None, None) for k, t in ended.items()], SCHEMA).coalesce(1)), texts | ended
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack(docs, path).collect():
         pieces[r.doc_id].append(r)
