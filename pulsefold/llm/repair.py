@@ -26,6 +26,40 @@ NEXT = {(0, "s"): 1, (0, "u"): 2, (1, "u"): 2, (2, "a"): 3, (3, "u"): 2}
 BLOCK = 256  # turns that one search covers
 
 
+@functools.lru_cache(maxsize=None)  # one entry per role and fault
+def steps(turn: str) -> list[tuple[int, int, int, int, int]]:
+    """The cheapest ways past a turn: (state before, state after, cost, edits as octal digits, their count).
+
+    Up to two inserts may go before the turn, whose edit comes last.  An
+    empty ``turn`` is the end of a conversation, which takes inserts only.
+    """
+    best: dict = {}
+
+    def reach(enter: int, state: int | None, cost: int, edits: str) -> None:
+        if state is not None:
+            best[enter, state] = min(best.get((enter, state), (cost, edits)), (cost, edits))
+
+    role, fault = turn or ("", "")
+    for enter in range(4):
+        ways = [(enter, "")]
+        for state, edits in ways:
+            if len(edits) < 2:
+                ways += [(NEXT[state, new], edits + "I") for new in "ua" if (state, new) in NEXT]
+        for state, edits in ways:
+            cost = COSTS["I"] * len(edits)
+            if not turn:
+                reach(enter, state, cost, edits)
+                continue
+            reach(enter, state, cost + COSTS["D"], edits + "D")
+            if fault not in "bd":
+                cost += TRUNCATED if fault == "t" else 0
+                reach(enter, NEXT.get((state, role)), cost + COSTS["K"], edits + "K")
+                for new in "ua":
+                    reach(enter, NEXT.get((state, new)), cost + COSTS["R"], edits + "R")
+    return [(enter, leave, cost, int("".join(str(DIGIT[e]) for e in edits) or "0", 8), len(edits))
+            for (enter, leave), (cost, edits) in best.items()]
+
+
 @functools.lru_cache(maxsize=1 << 16)
 def cheapest(turns: str, enter: int) -> dict[int, tuple[int, str]]:
     """Each state reachable from ``enter`` over ``turns``: the least cost and the edits, as letters.
@@ -38,37 +72,20 @@ def cheapest(turns: str, enter: int) -> dict[int, tuple[int, str]]:
     audit begins the other, as further edits without a turn are paid inserts.
     So the lesser stays the lesser whatever follows.
     """
-    width = 3 * (len(turns) // 2 + 1)
-    weigh = lambda letter, used, cost: (cost << 3 * width) + (DIGIT[letter] << 3 * (width - 1 - used))
-
-    def reach(states: dict, state: int | None, weight: int, used: int) -> None:
-        if state is not None and (state not in states or weight < states[state][0]):
-            states[state] = weight, used
-
-    def inserted(states: dict) -> dict:
-        for _ in range(2):
-            for state, (weight, used) in list(states.items()):
-                for role in "ua":
-                    reach(states, NEXT.get((state, role)), weight + weigh("I", used, COSTS["I"]), used + 1)
-        return states
-
+    digits = 3 * (len(turns) // 2 or 1)  # two inserts and an edit per turn
     best = {enter: (0, 0)}
-    for at in range(0, len(turns), 2):
-        role, fault = turns[at:at + 2]
+    for at in range(0, len(turns) or 1, 2):
         found: dict = {}
-        for state, (weight, used) in inserted(best).items():
-            reach(found, state, weight + weigh("D", used, COSTS["D"]), used + 1)
-            if fault not in "bd":
-                more = TRUNCATED if fault == "t" else 0
-                reach(found, NEXT.get((state, role)), weight + weigh("K", used, COSTS["K"] + more), used + 1)
-                for new in "ua":
-                    reach(found, NEXT.get((state, new)), weight + weigh("R", used, COSTS["R"] + more), used + 1)
+        for before, after, cost, edits, count in steps(turns[at:at + 2]):
+            if before in best:
+                weight, used = best[before]
+                weight += (cost << 3 * digits) + (edits << 3 * (digits - used - count))
+                if after not in found or weight < found[after][0]:
+                    found[after] = weight, used + count
         best = found
-    if not turns:
-        best = inserted(best)  # what the end of a conversation lacks
-    letters = {digit: letter for letter, digit in DIGIT.items()}
-    return {state: (weight >> 3 * width, "".join(
-        letters[weight >> 3 * (width - 1 - i) & 7] for i in range(used))) for state, (weight, used) in best.items()}
+    letters = str.maketrans({str(digit): letter for letter, digit in DIGIT.items()} | {"0": ""})
+    low = (1 << 3 * digits) - 1
+    return {state: (weight >> 3 * digits, f"{weight & low:o}".translate(letters)) for state, (weight, _) in best.items()}
 
 
 def joined(paths: dict[int, tuple[int, str]], block: list[dict[int, tuple[int, str]]]) -> dict[int, tuple[int, str]]:
