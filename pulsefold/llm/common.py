@@ -11,6 +11,7 @@ from pulsefold.session import fresh_dir
 
 # Runs of ASCII white space; everything between them is a word.
 WHITE = r"[\x20\x09-\x0D]+"
+BITMAP = 1 << 27  # bits
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,6 +30,24 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def marked(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """Adds ``marked`` to ``rows``: true wherever ``ids`` (one column) holds the key, and for few other rows.
+
+    The keys are hashed into a bitmap of fixed size, 16 MB at most, that every task gets.  So rows
+    that a join would drop, or leave as they are, need not be shuffled for it.
+    """
+    part = 1 << 15  # bits in one row of the bitmap
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(BITMAP))
+    bits = (ids.select(place(ids.columns[0]).alias("_place"))
+            .select(F.floor(F.col("_place") / part).alias("_part"), (F.col("_place") % part).alias("_bit"))
+            .repartition("_part").groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    bit = (place(key) % part).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("_part", F.floor(place(key) / part)).join(F.broadcast(stored(bits)), "_part", "left")
+            .withColumn("marked", F.coalesce(F.bit_get(byte, bit % 8) == 1, F.lit(False)))
+            .drop("_part", "_bits"))
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; an empty array for a null text."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), WHITE), lambda w: w != "")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from math import e, log
@@ -16,6 +17,8 @@ from pulsefold.llm.common import table
 
 # A comment or declaration, or a tag with its attributes (which may hold ">" in quotes).
 MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>""", re.S)
+# The same for a page with a quote that never closes: any ">" ends a tag.
+UNQUOTED = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
 ATTRIBUTES = re.compile(r"""(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?(?=[\s/]|$)""", re.I)
 
 # Elements by their role in HTML.
@@ -29,6 +32,7 @@ ul""".split())
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+FLOW = frozenset("blockquote dl figure ol p pre table ul".split())  # running text rather than parts of a page
 
 # How surely a part stands beside the article: by its place on the page, as an advert, as readers'
 # comments, or by its element.  All but the last are hints, which a part that holds the article overrules.
@@ -48,10 +52,11 @@ WHITE = re.compile(r"[\s\x1c-\x1f]+")
 class Node:
     """An element with the counts that its density needs, its subtree included."""
 
-    __slots__ = ("tag", "parent", "parts", "beside", "wide", "chars", "tags", "link_chars", "links", "density", "below")
+    __slots__ = ("tag", "parent", "parts", "look", "beside", "wide", "chars", "tags", "link_chars", "links", "density", "below")
 
-    def __init__(self, tag: str, parent: Node | None, beside: int):
-        self.tag, self.parent, self.beside = tag, parent, beside
+    def __init__(self, tag: str, parent: Node | None, attributes: str = ""):
+        self.tag, self.parent, self.beside = tag, parent, beside(tag, attributes)
+        self.look = look(attributes)
         self.wide = tag in BLOCKS  # a block, or an element around blocks
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.links = 0
@@ -84,43 +89,67 @@ def beside(tag: str, attributes: str) -> int:
     return surest
 
 
+def look(attributes: str) -> str:
+    """An element's class, and whether it has an id: parts of one text usually share both."""
+    own = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTES.findall(attributes)} if attributes else {}
+    return f"{own.get('class', '')}{'#' if 'id' in own else ''}"
+
+
 def parse(html: str) -> tuple[Node, list[Node]]:
     """The tree of a page and its nodes in page order; missing end tags are filled in."""
-    root = Node("html", None, False)
+    root = Node("html", None)
     here, nodes, at, end = root, [root], 0, len(html)
+    last, markup = html.rfind(">"), MARKUP
+    inside: Counter[str] = Counter()  # open elements by tag
+
+    def leave(node: Node) -> Node:
+        """Closes all elements up to ``node``, which stays open."""
+        up = here
+        while up is not node:
+            inside[up.tag] -= 1
+            up = up.parent
+        return node
+
     while at < end:
-        found = MARKUP.search(html, at)
-        if found is None:
-            here.parts.append(html[at:])
+        start = html.find("<", at)
+        if start < 0 or (start > last and not html.startswith("<!--", start)):
+            here.parts.append(html[at:])  # no markup ends after this
             break
-        if found.start() > at:
-            here.parts.append(html[at:found.start()])
+        found = markup.match(html, start)
+        if found is None and markup is MARKUP and html[start + 1:start + 3].strip("/")[:1].isalpha():
+            markup = UNQUOTED
+            found = markup.match(html, start)
+        if found is None:
+            here.parts.append(html[at:start + 1])
+            at = start + 1
+            continue
+        if start > at:
+            here.parts.append(html[at:start])
         at = found.end()
         tag = (found[2] or "").lower()
         if not tag or tag in ("html", "head", "body"):
             continue
         if found[1]:
-            node = here
-            while node.parent and node.tag != tag:
-                node = node.parent
-            if node.parent:
-                here = node.parent
+            if inside[tag] > 0:
+                node = here
+                while node.tag != tag:
+                    node = node.parent
+                here = leave(node.parent)
             continue
-        if tag in BLOCKS and here.tag != "p":
+        if tag in BLOCKS and inside["p"] > 0:
             # A block inside an unclosed <b> or the like still ends an open paragraph around it.
             node = here
             while node.parent and node.tag not in BLOCKS:
                 node = node.parent
             if node.tag == "p":
-                here = node
-        if tag in BLOCKS and here.tag == "p":
-            here = here.parent
-        node, depth = here, ENDS.get(tag, ())
-        while depth and node.parent and node.tag not in ("ul", "ol", "dl", "table", "select"):
-            if node.tag in depth:
-                here = node.parent
-            node = node.parent
-        node = Node(tag, here, beside(tag, found[3]))
+                here = leave(node.parent)
+        ends = ENDS.get(tag, ())
+        if any(inside[t] > 0 for t in ends):
+            node = outer = here
+            while node.parent and node.tag not in ("ul", "ol", "dl", "table", "select"):
+                node, outer = node.parent, node.parent if node.tag in ends else outer
+            here = leave(outer)
+        node = Node(tag, here, found[3])
         nodes.append(node)
         here.parts.append(node)
         if tag in RAW:
@@ -128,6 +157,7 @@ def parse(html: str) -> tuple[Node, list[Node]]:
             at = close.end() if close else end
         elif tag not in EMPTY:
             here = node
+            inside[tag] += 1
     return root, nodes
 
 
@@ -198,50 +228,59 @@ def overrule_hints(nodes: list[Node]) -> None:
 
 
 def keep_article(root: Node, nodes: list[Node]) -> None:
-    """Marks what is not article text around the subtree with the greatest density sum.
+    """Takes away what is not part of the article, which is the subtree with the greatest density sum.
 
-    That subtree stays whole.  Around it, all text stays but for parts that are mostly
-    links and less dense than the way from the subtree to the body.  A linked heading
-    stays with the block below it, and a paragraph with words of its own beside its links.
+    Where the page has article elements, they are its articles, whole, with the heading
+    before them.  Elsewhere the text may go on beside that subtree, so a neighbour on the way down
+    from the body stays if it is as dense as the least dense node of that way, or
+    looks like the neighbour that holds the subtree, or is plain running text; in no case if it is mostly links.
     """
-    best = max(nodes, key=lambda n: n.below)
-    way, node = {best}, best
-    while node.parent:
-        node = node.parent
-        way.add(node)
+    own = [n for n in nodes if n.tag == "article" and n.chars]
+    longest = max((n.chars for n in own), default=0)
+    whole = {n for n in own if 2 * n.chars >= longest} or {max(nodes, key=lambda n: n.below)}  # teasers are short
+    way: set[Node] = set()
+    for node in whole:
+        while node and node not in way:
+            way.add(node)
+            node = node.parent
     threshold = min((n.density for n in way if n.density), default=0.0)
-    open_ = [root] if best is not root else []
+    open_ = [root] if root not in whole else []
     while open_:
         node = open_.pop()
+        looks = {(p.tag, p.look) for p in node.parts if p in way}
         kept: list[Node | str] = []
         run: list[Node | str] = []  # text and inline elements between two blocks
         follows = False  # whether the next block stays
 
         def end_run() -> None:
             chars = sum(len(p.strip()) if p.__class__ is str else p.chars for p in run)
-            if 2 * sum(p.link_chars for p in run if p.__class__ is not str) <= chars:
+            if not own and 2 * sum(p.link_chars for p in run if p.__class__ is not str) <= chars:
                 kept.extend(run)
             run.clear()
 
         for part in reversed(node.parts):
-            if part.__class__ is str or not part.wide:
+            if part.__class__ is str or not (part.wide or part in way):
                 if part.__class__ is str or not part.beside:
                     run.append(part)
                 continue
             end_run()
-            kept.append(part)
-            if part.beside:
-                continue
             if part in way:
                 follows = True
-                if part is not best:
+                if part not in whole:
                     open_.append(part)
-            elif (2 * part.link_chars <= part.chars or part.density >= threshold or (follows and part.tag in HEADINGS)
-                  or (part.tag == "p" and part.chars - part.link_chars > 2 * part.links)):
-                follows = True
+            elif part.beside or not part.chars:
+                continue
+            elif part.tag in HEADINGS:
+                if not follows:
+                    continue
             else:
-                follows = False
-                open_.append(part)
+                text = part.chars - part.link_chars
+                linked = part.link_chars > text and not (part.tag == "p" and text > 2 * part.links)
+                alike = (part.tag, part.look) in looks or (part.tag in FLOW and not part.look)
+                follows = not own and not linked and (alike or part.density >= threshold)
+                if not follows:
+                    continue
+            kept.append(part)
         end_run()
         node.parts = kept[::-1]
 

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsefold.llm.common import stored, table
+from pulsefold.llm.common import marked, stored, table
 from pulsefold.llm.graph import components
 from pulsefold.llm.shingles import shingle_hashes
 
@@ -35,7 +35,7 @@ def _heads(batches: Iterator[pd.DataFrame], part: float = HEAD) -> Iterator[pd.D
             head = found[:ceil(part * n)]
             rows.append((key, n, int(found.sum(dtype=np.uint64).view(np.int64)),
                          int(np.bitwise_xor.reduce(found * found | np.uint64(1)).view(np.int64)) if n else 0,
-                         head.view(np.int64)))
+                         (head >> np.uint64(16)).view(np.int64)))  # 48 bits tell tokens apart well enough for candidates
         yield pd.DataFrame(rows, columns=["doc_id", "n", "sum", "mix", "head"])
 
 
@@ -144,12 +144,13 @@ def near_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", block:
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     heads = stored(texts.mapInPandas(_heads, HEADS))
     same = ["n", "sum", "mix"]
-    classes = heads.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
+    classes = stored(heads.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first")))
     members = stored(heads.select("doc_id", *same).join(classes, same, "left")
                      .select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")))
-    copies = members.where("doc_id != first").select("doc_id")
-    found = stored(_candidates(heads.join(copies, "doc_id", "left_anti")))
-    suspects = stored(texts.join(found, "doc_id"))
+    # Copies that a mark lets through only add to the work; no first document is ever left out.
+    firsts = marked(heads.where("n > 0"), "doc_id", classes.select("first"))
+    found = stored(_candidates(firsts.where("marked")))
+    suspects = stored(marked(texts, "doc_id", found.select("doc_id")).where("marked").drop("marked").join(found, "doc_id"))
     found = _families(suspects, found, block)
     # Small families share a search; each pair of blocks of a large one has its own.
     sizes = found.groupBy("root").agg(F.count(F.lit(1)).alias("size"))

@@ -13,6 +13,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pulsefold.llm.common import stored, table, with_rank
 
@@ -43,6 +44,12 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@functools.lru_cache(maxsize=1)
+def plain_tokenizer(path: str) -> Tokenizer:
+    """The same tokenizer as its own library runs it: slower, and at home with any text."""
+    return Tokenizer.from_file(path)
+
+
 def piece_lengths(tokens: int, capacity: int = CAPACITY) -> list[int]:
     """Full sequences first, then the rest as powers of two, largest first."""
     rest = tokens % capacity
@@ -51,7 +58,14 @@ def piece_lengths(tokens: int, capacity: int = CAPACITY) -> list[int]:
 
 def _tokenized(path: str, capacity: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = functools.partial(load_tokenizer(path).encode, allowed_special="all")
+        fast = load_tokenizer(path)
+
+        def encode(text: str) -> list[int]:
+            try:
+                return fast.encode(text, allowed_special="all")
+            except ValueError:  # a very long run of white space is too much for its pattern matcher
+                return plain_tokenizer(path).encode(text, add_special_tokens=False).ids
+
         for batch in batches:
             out = []
             for key, row, text in zip(batch["doc_id"], batch["row"], batch["text"]):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import asin, pi, sin, sqrt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,7 @@ from pulsefold.llm.common import bind, stored, table, words
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8  # words in a window that counts as repeated text
 
-# Verdicts on a host by its shrunk share of faulty documents.
-TRUSTED_BELOW = 0.02
-SUSPECT_ABOVE = 0.5
+OUTLYING = 1.0  # standard deviations of the hosts' prior from which a host is trusted or suspect
 
 
 def repeated_words(tokens: Column, size: int = WINDOW) -> Column:
@@ -75,6 +75,8 @@ def host_verdicts(rows: DataFrame) -> DataFrame:
     A host's share of failing documents is shrunk towards the corpus by a beta
     prior fitted to all hosts by its first two moments, so that three bad
     pages out of three do not condemn a host as surely as 3,000 out of 3,000.
+    The same prior says which shares are unusual: a host far below most others is
+    trusted, one far above is suspect, and where all hosts are alike, none is either.
     """
     failed = (F.col("base_failed") | F.col("faulty")).cast("double")
     hosts = stored(rows.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum(failed).alias("bad")))
@@ -86,9 +88,12 @@ def host_verdicts(rows: DataFrame) -> DataFrame:
     true_spread = max(spread - noise, 1e-6)
     strength = max(middle * (1 - middle) / true_spread - 1, 1.0)
     rate = (F.col("bad") + mean * strength) / (F.col("n") + strength)
+    # On the arcsine scale, a beta distribution spreads alike around any mean.
+    centre, reach = asin(sqrt(mean)), OUTLYING / (2 * sqrt(strength + 1))
+    low, high = (sin(min(max(x, 0.0), pi / 2)) ** 2 for x in (centre - reach, centre + reach))
     return hosts.select("host", rate.alias("fault_rate")).withColumn(
-        "verdict", F.when(F.col("fault_rate") < TRUSTED_BELOW, "trusted")
-        .when(F.col("fault_rate") > SUSPECT_ABOVE, "suspect").otherwise("ordinary"))
+        "verdict", F.when(F.col("fault_rate") < low, "trusted")
+        .when(F.col("fault_rate") > high, "suspect").otherwise("ordinary"))
 
 
 def judge(docs: DataFrame, text: str = "text", host: str = "source", key: str = "doc_id") -> DataFrame:

@@ -17,7 +17,9 @@ from pulsefold.llm.common import table
 SLOTS = 1 << 18
 SAMPLE = 10_000       # labelled rows that the classifier is fitted on, at most
 TOXIC_FROM = 0.3      # a score from here on predicts a toxic text
-L2 = 5e-5
+STRENGTHS = (5e-6, 5e-5, 5e-4)  # of the penalty on large weights; cross-validation picks one
+FOLDS = 3
+VALIDATED = 1500      # rows of the sample that this choice is made on, at most
 LEAST_TEXTS = 3       # a slot that fewer sample texts use has no say
 COUNTERFACTUAL = 1.0  # weight of score changes when identity terms are swapped
 STEPS = 100
@@ -84,7 +86,7 @@ class Rows:
         return np.bincount(self.at, self.values * r[self.row], SLOTS)
 
 
-def fit(toxic: np.ndarray, weight: np.ndarray, rows: Rows, pairs: Rows,
+def fit(toxic: np.ndarray, weight: np.ndarray, rows: Rows, pairs: Rows, strength: float,
         counterfactual: float = COUNTERFACTUAL) -> tuple[np.ndarray, float]:
     """Logistic regression that also pays for every score change in ``pairs``.
 
@@ -98,7 +100,7 @@ def fit(toxic: np.ndarray, weight: np.ndarray, rows: Rows, pairs: Rows,
     for step in range(1, STEPS + 1):
         p = 1 / (1 + np.exp(-np.clip(rows.times(w) + bias, -30, 30)))
         error = weight * (p - toxic)
-        slope = rows.back(error) + L2 * w
+        slope = rows.back(error) + strength * w
         if pairs.n:
             slope += pairs.back(pairs.times(w)) * (2 * counterfactual / pairs.n)
         slope = np.append(slope, error.sum())
@@ -112,7 +114,8 @@ def fit(toxic: np.ndarray, weight: np.ndarray, rows: Rows, pairs: Rows,
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, float]:
     """Weights and bias from at most ``sample`` labelled documents, half of them toxic if there are as many.
 
-    Labels that are null teach nothing; without any label all scores are 0.5.
+    The penalty on large weights is the one that best predicts parts of the sample from the rest of it.  Rows that
+    repeat a doc_id, in either table, teach once for each pair of them.  Labels that are null teach nothing; without any label all scores are 0.5.
     """
     known = labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     counts = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -126,7 +129,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.
     at = [np.frombuffer(b, np.int32) for b in found["at"]]
     values = [np.frombuffer(b, np.float32) for b in found["value"]]
     pairs = [(np.concatenate([a, np.frombuffer(b, np.int32)]), np.concatenate([v, -np.frombuffer(u, np.float32)]))
-             for a, v, b, u in zip(at, values, found["at_swapped"], found["value_swapped"]) if len(b)]
+             if len(b) else None for a, v, b, u in zip(at, values, found["at_swapped"], found["value_swapped"])]
     toxic = found["toxic"].to_numpy()
     used = np.bincount(np.concatenate(at), minlength=SLOTS) >= LEAST_TEXTS
     values = [v * used[a] for a, v in zip(at, values)]
@@ -135,7 +138,25 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.
     has, bad = np.bincount(toxic, minlength=2), counts.get(1, 0)
     odds = np.sqrt(bad / max(counts.get(0, 0), 1)) if bad else 1.0
     share = np.where(toxic == 1, odds / max(has[1], 1), 1.0 / max(has[0], 1))
-    return fit(toxic, share, Rows(at, values), Rows([a for a, _ in pairs], [v for _, v in pairs]))
+
+    def fitted(part: np.ndarray, strength: float) -> tuple[np.ndarray, float]:
+        swapped = [pairs[i] for i in part if pairs[i]]
+        return fit(toxic[part], share[part], Rows([at[i] for i in part], [values[i] for i in part]),
+                   Rows([a for a, _ in swapped], [v for _, v in swapped]), strength)
+
+    def loss(strength: float) -> float:
+        # Every fold gets its part of the toxic texts.
+        rows = np.argsort(toxic, kind="stable")[::-(-len(toxic) // VALIDATED)]
+        fold, total = np.arange(len(rows)) % FOLDS, 0.0
+        for k in range(FOLDS):
+            asked = rows[fold == k]
+            w, bias = fitted(rows[fold != k], strength)
+            score = Rows([at[i] for i in asked], [values[i] for i in asked]).times(w) + bias
+            total += share[asked] @ np.logaddexp(0, np.where(toxic[asked] == 1, -score, score))
+        return total
+
+    best = min(STRENGTHS, key=loss) if len(toxic) >= 2 * FOLDS else STRENGTHS[1]
+    return fitted(np.arange(len(toxic)), best)
 
 
 def score(docs: DataFrame, weights: np.ndarray, bias: float, text: str = "text") -> DataFrame:

@@ -1,8 +1,10 @@
 """Corpus operators against plain Python on small made-up texts, odd rows included."""
 
 import hashlib
+import math
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -10,6 +12,7 @@ import numpy as np
 import pytest
 
 from pulsefold.llm import exact, html, licenses, mixing, near, packing, quality, repeats, sharding, stages, toxicity
+from pulsefold.llm.common import marked
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -67,6 +70,21 @@ def test_quality_counts(docs, texts):
         assert not (row.kept and row.base_failed)
 
 
+def test_hosts_are_judged_by_their_record(spark):
+    # Made-up hosts: eight with a tenth of faulty documents, one with almost none and one with nearly all.
+    plain = " ".join(f"w{i}" for i in range(30))
+    listed = "\n".join([plain, "line", "line", "line"])  # repeats lines, which counts at suspect hosts only
+    rows = []
+    for host, faulty in [(f"h{i}", 30) for i in range(8)] + [("good", 1), ("bad", 290)]:
+        rows += [(f"{host} {i}", plain + (" # # # # #" if i < faulty else ""), host) for i in range(300)]
+        rows.append((f"{host} listed", listed, host))
+    found = {r.doc_id: r for r in quality.judge(spark.createDataFrame(rows, "doc_id string, text string, source string")).collect()}
+    assert {r.host: r.verdict for r in found.values()} == {f"h{i}": "ordinary" for i in range(8)} | {"good": "trusted", "bad": "suspect"}
+    assert [found[f"{h} 0"].kept for h in ("h0", "good", "bad")] == [False, True, False]
+    assert [found[f"{h} 299"].kept for h in ("h0", "good", "bad")] == [True, True, True]
+    assert [found[f"{h} listed"].kept for h in ("h0", "good", "bad")] == [True, True, False]
+
+
 def test_exact_groups(docs, texts):
     groups = defaultdict(list)
     for key, text in texts.items():
@@ -247,6 +265,66 @@ def test_all_text_around_the_densest_part_stays(page, text):
     assert html.main_text(page) == text
 
 
+# Made-up parts of pages: notices, readers' answers and an advert, under names that say nothing to a program.
+BESIDE = ("""<div class="consent">We use cookies. <button>Fine</button></div>""", """<div id="gdpr-notice">Your data, your choice.</div>""",
+          """<section class="replies"><div><b>Ann</b><p>Great!</p></div><div><b>Bo</b><p>No, it is not.</p></div></section>""",
+          """<div id="responses"><ul><li><i>Cy</i> So true</li><li><i>Di</i> Thanks</li></ul></div>""",
+          """<div class="box2">Buy our <b>shoes</b> now</div>""")
+
+
+@pytest.mark.parametrize("around", ["<article>{}</article>", '<div class="post">{}</div>', "<div><div class='x1'>{}</div></div>",
+                                    '<main><div id="m">{}</div></main>', "<table><tr><td>{}</td></tr></table>"])
+def test_sparse_parts_beside_the_article_go(around):
+    for part in BESIDE:
+        for page in (part + around.format(STORY * 4), around.format(STORY * 4) + part):
+            assert html.main_text(f"<body>{page}</body>") == "\n".join([TOLD] * 4), page
+
+
+def test_linked_lists_inside_an_article_stay():
+    page = f"<article><div>{STORY * 4}</div><h2>Sources</h2><ul><li><a href=a>One</a></li><li><a href=b>Two</a></li></ul></article>"
+    assert html.main_text(page) == "\n".join([TOLD] * 4 + ["Sources", "One", "Two"])
+
+
+@pytest.mark.parametrize("unit", ["<div ", "<b>", "<li><div>", "<a title='x>", "</i", "<p><b>", "<", "<!-- "])
+def test_markup_that_never_closes_takes_linear_time(unit):
+    start = time.process_time()
+    html.main_text("<p>Hello</p>" + unit * (10 ** 6 // len(unit)))
+    assert time.process_time() - start < 30
+
+
+def test_long_white_space_is_tokenised(spark):
+    from tokenizers import Tokenizer
+    text = "a" + " " * 10 ** 6 + "b"
+    ids = Tokenizer.from_file(packing.tokenizer_path()).encode(text, add_special_tokens=False).ids
+    rows = packing.pack(spark.createDataFrame([(1, text)], "doc_id long, text string"), packing.tokenizer_path()).collect()
+    assert {r.doc_tokens for r in rows} == {len(ids) + 1} and sum(r.length for r in rows) == len(ids) + 1
+    first = min(rows, key=lambda r: r.start)
+    assert first.ids_crc32 == zlib.crc32(np.array([*ids, 1][:first.length], "<u4").tobytes())
+
+
+def test_rates_solve_each_sources_constraint(spark):
+    # Made-up sources: one to shrink, one to grow, one at its limit.
+    rng = random.Random(9)
+    rows = [(i, " ".join(["w"] * int(rng.lognormvariate(3, 1))), s, None) for i, s in enumerate("a" * 300 + "b" * 80 + "c" * 400)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string, rate string")).collect()
+    for source in "abc":
+        own = [r for r in found if r.source == source]
+        rate = lambda tilt, n: min(2.0, math.exp(min(1.0, tilt * n)))
+        low, high = -50.0, 1.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            enough = sum(r.size * rate(middle, r.size) for r in own) >= own[0].target
+            low, high = (low, middle) if enough else (middle, high)
+        assert all(r.rate == pytest.approx(rate(high, r.size), rel=1e-3) for r in own)
+        assert own[0].target == 2 * own[0].source_size or len({r.rate for r in own}) > 10
+
+
+def test_marks_hold_every_id(spark):
+    rows, ids = spark.range(20000), spark.range(0, 20000, 7).withColumnRenamed("id", "other")
+    found = {r.id for r in marked(rows, "id", ids).where("marked").collect()}
+    assert set(range(0, 20000, 7)) <= found and len(found) < 2900
+
+
 def test_stages_tell_rows_apart(spark):
     # Made-up documents: one stored twice, two that share a key, and three without one.
     rng = random.Random(5)
