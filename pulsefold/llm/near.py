@@ -126,7 +126,7 @@ def _families(suspects: DataFrame, found: DataFrame, block: int) -> DataFrame:
     large = stored(found.groupBy("root").count().where(F.col("count") > block).select("root"))
     if large.isEmpty():
         return found
-    whole = (suspects.join(large, "root", "left_semi").select("doc_id", "text")
+    whole = (suspects.join(found.join(large, "root", "left_semi").select("doc_id"), "doc_id", "left_semi")
              .mapInPandas(partial(_heads, part=1.0), HEADS))
     parted = _candidates(whole, 1.0)
     return stored(found.join(large, "root", "left_anti").select("doc_id", "root").unionAll(parted.select("doc_id", "root")))
@@ -150,7 +150,7 @@ def near_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", block:
     # Copies that a mark lets through only add to the work; no first document is ever left out.
     firsts = marked(heads.where("n > 0"), "doc_id", classes.select("first"))
     found = stored(_candidates(firsts.where("marked")))
-    suspects = stored(marked(texts, "doc_id", found.select("doc_id")).where("marked").drop("marked").join(found, "doc_id"))
+    suspects = stored(marked(texts, "doc_id", found.select("doc_id")).where("marked").drop("marked"))
     found = _families(suspects, found, block)
     # Small families share a search; each pair of blocks of a large one has its own.
     sizes = found.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
@@ -162,7 +162,7 @@ def near_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", block:
     together = F.array(F.struct(F.pmod(F.xxhash64("root"), F.lit(searches)).alias("of"), F.lit(-1).alias("i"), F.lit(-1).alias("j")))
     dealt = (found.join(sizes, "root").withColumn("blocks", blocks).withColumn("own", own)
              .select("doc_id", F.explode(F.when(F.col("blocks") > 1, pairs).otherwise(together)).alias("search")))
-    links = stored(suspects.drop("root").join(dealt, "doc_id").groupBy("search").applyInPandas(_search, "a long, b long"))
+    links = stored(suspects.join(dealt, "doc_id").groupBy("search").applyInPandas(_search, "a long, b long"))
     roots = components(links)
     return (members.join(roots.withColumnRenamed("node", "first"), "first", "left")
             .select(F.col("doc_id").alias(key), F.col("n").alias("n_shingles"),
