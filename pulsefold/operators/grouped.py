@@ -50,8 +50,8 @@ def sample_minutes(samples: DataFrame) -> DataFrame:
 
 
 # Group key of the samples without a usable time.  A non-null key keeps the
-# join on (recording_id, minute) free of inferred null filters, and the
-# timestamp lies before any usable time (see ``functions.time.valid_time``).
+# join on (recording_id, minute) free of inferred null filters.  A distant time may
+# fall into the same minute, so counts test the time itself.
 def no_minute() -> Column:
     return F.lit("0001-01-01 00:00:00").cast("timestamp")
 

@@ -116,7 +116,11 @@ def daily_steps_all_layouts(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_steps_from_minutes(g_job: GroupedJob, f_job: FlatJob) -> DataFrame:
     """Daily step totals per device text from both layouts' minute tables."""
-    m = device_minutes_of(g_job, f_job)
+    return daily_steps_of(device_minutes_of(g_job, f_job))
+
+
+def daily_steps_of(m: DataFrame) -> DataFrame:
+    """Daily step totals per device from rows of minutes or of days."""
     steps = F.col("step_count")
     g = F.sum(F.when(F.col("layout") == "grouped", steps))
     f = F.sum(F.when(F.col("layout") == "flat", steps))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.paths import base_name, flat_accepts, grouped_accepts, named_output_path
 from pulsefold.operators.documents import name_uses, with_text
-from pulsefold.plans.export import write_documents_of
+from pulsefold.plans.export import stage, write_documents_of
 from pulsefold.plans.flat import FlatJob
 from pulsefold.plans.grouped import GroupedJob
 from pulsefold.session import fresh_dir, materialize, use_utc
@@ -72,8 +72,7 @@ def convert_stored_files(spark: SparkSession, folder: str, root: str | None = No
     shared = F.col("path").isNotNull() & (name_uses("path", F.col("path").isNotNull(), "recording_id") > 1)
     status = both.withColumn("reason", F.coalesce("reason", F.when(shared, F.lit("duplicate_name")))).withColumn(
         "result", F.when(F.col("reason").isNull(), F.lit("success")).otherwise(F.lit("error")))
-    with_text(status, g.texts.unionByName(f.texts)).write.parquet(f"{root}/_staged")
-    done = write_documents_of(spark.read.parquet(f"{root}/_staged"), root)
-    done.select(F.col("recording_id").alias("file_id"), "layout", "result", "device", "path", "reason",
-                "minutes").write.parquet(f"{root}/_manifest")
-    return spark.read.parquet(f"{root}/_manifest")
+    staged = stage(with_text(status, g.texts.unionByName(f.texts)), f"{root}/_staged")
+    done = write_documents_of(staged, root)
+    return stage(done.select(F.col("recording_id").alias("file_id"), "layout", "result", "device", "path", "reason",
+                             "minutes"), f"{root}/_manifest")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,3 +52,31 @@ def resting_heart_rate(spark: SparkSession, folder: str) -> DataFrame:
         F.min(F.struct("total", "minute")).alias("low"), F.count(F.lit(1)).alias("n_windows")).select(
         "pwid", "day", (F.col("low.total") / REST_MINUTES).alias("resting_heart_rate"),
         F.col("low.minute").alias("window_start"), "n_windows")
+
+
+def heart_rate_rhythm(spark: SparkSession, folder: str) -> DataFrame:
+    """Each watch's daily heart-rate rhythm: the 24-hour wave that fits its minutes best.
+
+    The wave is ``level + amplitude * cos(2 pi (h - peak_hour) / 24)`` at hour ``h``
+    of the day in UTC, by least squares.  ``r_squared`` is the share of the heart rate's variance
+    that it explains.  Watches without a value in every hour of the day are left out.
+    """
+    angle = F.pmod(F.unix_seconds("minute"), F.lit(86400)) * (2 * math.pi / 86400)
+    rows = merge_watch_timelines(spark, folder).filter(F.col("heart_rate").isNotNull()).select(
+        "pwid", F.col("heart_rate").cast("double").alias("y"), F.cos(angle).alias("c"), F.sin(angle).alias("s"),
+        F.hour("minute").alias("hour"))
+    fits = rows.groupBy("pwid").agg(
+        F.count(F.lit(1)).alias("minutes"), F.size(F.collect_set("hour")).alias("hours"),
+        (F.min("y") == F.max("y")).alias("still"), F.var_pop("y").alias("yy"),
+        *(F.avg(v).alias(f"mean_{v}") for v in "ycs"),
+        *(F.covar_pop(a, b).alias(a + b) for a, b in ("cc", "ss", "cs", "cy", "sy"))).filter("hours = 24")
+    # The two slopes of y on cosine and sine, from the normal equations.
+    both = F.col("cc") * F.col("ss") - F.col("cs") * F.col("cs")
+    fits = (fits.withColumn("b", F.when(F.col("still"), 0.0).otherwise((F.col("ss") * F.col("cy") - F.col("cs") * F.col("sy")) / both))
+            .withColumn("d", F.when(F.col("still"), 0.0).otherwise((F.col("cc") * F.col("sy") - F.col("cs") * F.col("cy")) / both)))
+    swing = ~F.col("still")
+    peak = F.pmod(F.atan2("d", "b") * (12 / math.pi), F.lit(24.0))
+    return fits.select(
+        "pwid", "minutes", (F.col("mean_y") - F.col("b") * F.col("mean_c") - F.col("d") * F.col("mean_s")).alias("level"),
+        F.hypot("b", "d").alias("amplitude"), F.when(swing, F.when(peak < 24, peak).otherwise(0.0)).alias("peak_hour"),
+        F.when(swing, (F.col("b") * F.col("cy") + F.col("d") * F.col("sy")) / F.col("yy")).alias("r_squared"))

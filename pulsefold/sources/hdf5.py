@@ -85,9 +85,12 @@ class StoredFile:
         tree, heap = self._read("<QQ", table)
         self._expect(b"HEAP", heap)
         names, = self._read("<Q", heap + 24)
-        found, nodes = {}, [tree]
+        found, nodes, seen = {}, [tree], set()
         while nodes:
             node = nodes.pop(0)
+            if node in seen:
+                raise ValueError(f"index block at {node} leads back to itself")
+            seen.add(node)
             if self.data[node:node + 4] == b"TREE":
                 used, = self._read("<H", node + 6)
                 nodes.extend(self._read("<Q", node + 32 + 16 * i)[0] for i in range(used))
@@ -180,11 +183,14 @@ def decode(content: bytes | None, layout: str) -> tuple[dict, dict[str, np.ndarr
         top = (f.links(top[header["root_group"]]) or {}) if top else {}
         header["groups"] = list(top)
         wanted = {f"{s}/Ch_0/Data/{d}" for s, value in GROUPED_VALUE.items() for d in ("t", value)}
-    arrays, datasets, todo = {}, [], list(top.items())
+    arrays, datasets, todo, groups = {}, [], list(top.items()), {f.root}
     while todo:
         name, at = todo.pop(0)
         inner = f.links(at)
         if inner is not None:
+            if at in groups:
+                raise ValueError(f"group {name} is linked twice")
+            groups.add(at)
             todo.extend((f"{name}/{k}", v) for k, v in inner.items())
             continue
         datasets.append(name)

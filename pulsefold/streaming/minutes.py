@@ -5,8 +5,9 @@ the same one the batch jobs run.  It runs in update mode: every micro-batch
 emits the minutes whose running aggregates changed, however late their
 samples came, and ``foreachBatch`` appends them as a change table keyed by
 batch id.  Replaying a batch after a restart overwrites the same batch
-folder, so nothing is lost or counted twice.  Readers take the newest row
-per minute and apply the same timeline and rounding rules as the batch
+folder, so nothing is lost or counted twice.  Every 16 batches the changes are
+folded into a base table, so reading does not grow with the number of batches.
+Readers take the newest row per minute and apply the same timeline and rounding rules as the batch
 jobs; the table stays readable while it grows.
 """
 
@@ -20,18 +21,46 @@ from pulsefold.functions.numeric import nan_to_null, round_to_long
 from pulsefold.functions.time import minute_of
 from pulsefold.operators import flat as FL
 from pulsefold.operators import grouped as G
-from pulsefold.plans.combined import daily_steps_from_minutes
+from pulsefold.plans.combined import daily_steps_of, device_minutes_of
 from pulsefold.plans.flat import FlatJob
 from pulsefold.plans.grouped import GroupedJob
-from pulsefold.session import path_exists
+from pulsefold.schemas import FLAT_SAMPLES, GROUPED_SAMPLES
+from pulsefold.session import child_names, path_exists
 
 KEYS = ["recording_id", "minute"]
 
 
+COMPACT_EVERY = 16  # batches whose changes are folded into one base table
+
+
+def _newest(changes: DataFrame) -> DataFrame:
+    """The newest row per (recording_id, minute), with the batch that wrote it."""
+    cols = [c for c in changes.columns if c not in (*KEYS, "batch_id")]
+    latest = changes.groupBy(*KEYS).agg(F.max("batch_id").alias("batch_id"), F.max_by(F.struct(*cols), "batch_id").alias("s"))
+    return latest.select(*KEYS, "batch_id", "s.*")
+
+
+def _current(spark: SparkSession, changes: str, last: int | None = None) -> DataFrame | None:
+    """The latest base table and the changes since; with ``last``, what the base of that batch is made from."""
+    numbers = lambda name: [int(c.split("=")[1]) for c in child_names(spark, f"{changes}/{name}") if "=" in c]
+    bases = [n for n in numbers("base") if (last is None or n < last) and path_exists(spark, f"{changes}/base/upto={n}/_SUCCESS")]
+    upto = max(bases, default=-1)
+    paths = [f"{changes}/base/upto={upto}"] if bases else []
+    paths += [f"{changes}/batches/batch={n}" for n in numbers("batches") if n > upto and (last is None or n <= last)]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def _change_writer(changes: str):
+    """Stores each batch's changed rows; every few batches, all of them become a new base table.
+
+    A replayed batch writes the same folders again.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{changes}/batch_id={batch_id}"))
+        spark = batch.sparkSession
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .parquet(f"{changes}/batches/batch={batch_id}"))
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            _newest(_current(spark, changes, batch_id)).write.mode("overwrite").parquet(f"{changes}/base/upto={batch_id}")
     return write
 
 
@@ -46,12 +75,10 @@ def start_changes(stats: DataFrame, state: str, trigger_once: bool = True) -> St
 
 def read_changes(spark: SparkSession, state: str, schema_of: DataFrame) -> DataFrame:
     """Newest aggregate row per (recording_id, minute) written so far."""
-    if not path_exists(spark, f"{state}/changes"):
+    current = _current(spark, f"{state}/changes")
+    if current is None:
         return spark.createDataFrame([], schema_of.schema)
-    ch = spark.read.parquet(f"{state}/changes")
-    cols = [c for c in schema_of.columns if c not in KEYS]
-    latest = ch.groupBy(*KEYS).agg(F.max_by(F.struct(*cols), "batch_id").alias("s"))
-    return latest.select(*KEYS, *[F.col(f"s.{c}").alias(c) for c in cols])
+    return _newest(current).select(*schema_of.columns)
 
 
 class _StreamedGroupedJob(GroupedJob):
@@ -143,8 +170,6 @@ def stream_grouped_minutes(spark: SparkSession, recordings: DataFrame, samples_d
                            state: str, files_per_batch: int = 1) -> DataFrame:
     """Drain the grouped sample files landed in ``samples_dir`` and return the
     current dense minute table.  Rerunning with the same ``state`` resumes."""
-    from pulsefold.schemas import GROUPED_SAMPLES
-
     stream = _sample_stream(spark, samples_dir, GROUPED_SAMPLES, files_per_batch)
     run_grouped_minutes(recordings, stream, state).awaitTermination()
     return read_grouped_minutes(spark, recordings, state,
@@ -153,8 +178,6 @@ def stream_grouped_minutes(spark: SparkSession, recordings: DataFrame, samples_d
 
 def stream_flat_minutes(spark: SparkSession, recordings: DataFrame, samples_dir: str,
                         state: str, files_per_batch: int = 1) -> DataFrame:
-    from pulsefold.schemas import FLAT_SAMPLES
-
     stream = _sample_stream(spark, samples_dir, FLAT_SAMPLES, files_per_batch)
     run_flat_minutes(recordings, stream, state).awaitTermination()
     return read_flat_minutes(spark, recordings, state,
@@ -168,8 +191,6 @@ def stream_hr_minutes(spark: SparkSession, recordings: DataFrame, samples_dir: s
     Two streaming aggregates share the sample files: the lateness counts,
     and the grouped minute statistics that decide which recordings are valid.
     """
-    from pulsefold.schemas import GROUPED_SAMPLES
-
     hr_q = start_changes(hr_lateness_stats(
         _sample_stream(spark, samples_dir, GROUPED_SAMPLES, files_per_batch)), f"{state}/hr")
     g_q = start_changes(G.minute_stats(
@@ -182,19 +203,50 @@ def stream_hr_minutes(spark: SparkSession, recordings: DataFrame, samples_dir: s
     return hr_lateness_minutes(hr, valid)
 
 
+def _changed_since(spark: SparkSession, changes: str, batch: int) -> tuple[int, DataFrame | None]:
+    """The last batch written, and the recordings that batches after ``batch`` changed."""
+    numbers = sorted(int(c.split("=")[1]) for c in child_names(spark, f"{changes}/batches"))
+    paths = [f"{changes}/batches/batch={n}" for n in numbers if n > batch]
+    return max(numbers, default=-1), spark.read.parquet(*paths).select("recording_id").distinct() if paths else None
+
+
+def _update_day_totals(spark: SparkSession, recordings: DataFrame, state: str) -> DataFrame:
+    """Each recording's steps per day, stored; only recordings with new samples are summed again.
+
+    A version is complete once it notes up to which batches it goes, so after a stop
+    the same recordings are taken up again.
+    """
+    totals = f"{state}/totals"
+    versions = sorted(v for v in child_names(spark, totals) if path_exists(spark, f"{totals}/{v}/upto/_SUCCESS"))
+    before = spark.read.parquet(f"{totals}/{versions[-1]}/days") if versions else None
+    upto = spark.read.parquet(f"{totals}/{versions[-1]}/upto").first() if versions else {"grouped": -1, "flat": -1}
+    jobs, last, changed = {}, {}, []
+    for layout, job, stats_of, schema in (("grouped", grouped_minutes_job, G.minute_stats, GROUPED_SAMPLES),
+                                          ("flat", flat_minutes_job, FL.minute_stats, FLAT_SAMPLES)):
+        last[layout], ids = _changed_since(spark, f"{state}/{layout}/changes", upto[layout])
+        ids = recordings.select("recording_id").limit(0) if ids is None else ids
+        stats = read_changes(spark, f"{state}/{layout}", _template(spark, stats_of, schema))
+        jobs[layout] = job(recordings.join(ids, "recording_id", "left_semi"), stats.join(ids, "recording_id", "left_semi"))
+        changed.append(ids)
+    if before is not None and last == upto.asDict():
+        return before
+    days = (device_minutes_of(jobs["grouped"], jobs["flat"]).groupBy("layout", "recording_id", "device", "day")
+            .agg(F.sum("step_count").alias("step_count")))
+    if before is not None:
+        days = days.unionByName(before.join(changed[0].unionAll(changed[1]), "recording_id", "left_anti"))
+    version = f"{totals}/v{int(versions[-1][1:]) + 1 if versions else 0:06d}"
+    days.write.mode("overwrite").parquet(f"{version}/days")
+    spark.createDataFrame([(last["grouped"], last["flat"])], "grouped long, flat long").write.mode("overwrite").parquet(f"{version}/upto")
+    return spark.read.parquet(f"{version}/days")
+
+
 def stream_daily_steps(spark: SparkSession, recordings: DataFrame, grouped_dir: str,
                        flat_dir: str, state: str, files_per_batch: int = 1) -> DataFrame:
-    """Daily step totals per device while both sample tables stream in."""
-    from pulsefold.schemas import FLAT_SAMPLES, GROUPED_SAMPLES
-
+    """Daily step totals per device while both sample tables stream in, from stored day totals per recording."""
     g_stream = _sample_stream(spark, grouped_dir, GROUPED_SAMPLES, files_per_batch)
     f_stream = _sample_stream(spark, flat_dir, FLAT_SAMPLES, files_per_batch)
     qg = start_changes(G.minute_stats(g_stream), f"{state}/grouped")
     qf = start_changes(FL.minute_stats(f_stream), f"{state}/flat")
     qg.awaitTermination()
     qf.awaitTermination()
-    g_stats = read_changes(spark, f"{state}/grouped",
-                           _template(spark, G.minute_stats, GROUPED_SAMPLES))
-    f_stats = read_changes(spark, f"{state}/flat", _template(spark, FL.minute_stats, FLAT_SAMPLES))
-    return daily_steps_from_minutes(grouped_minutes_job(recordings, g_stats),
-                                    flat_minutes_job(recordings, f_stats))
+    return daily_steps_of(_update_day_totals(spark, recordings, state))

@@ -3,12 +3,16 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from pulsefold.plans import export, flat, grouped, stored, upserts
+from pulsefold import schemas
+from pulsefold.plans import combined, export, flat, grouped, stored, upserts
 from pulsefold.session import fresh_dir
 from pulsefold.sinks.files import read_named_files, write_named_files
 from pulsefold.sources.tables import read_flat_samples, read_grouped_samples, read_recordings
+from pulsefold.streaming import export as stream_export
+from pulsefold.streaming import landing
 from pulsefold.streaming import minutes as stream_minutes
 from tests.conftest import data_root
 from tests.fixtures import (
@@ -118,6 +122,39 @@ def test_incremental_export_takes_later_uploads(spark, scratch):
     assert export.incremental_export_grouped(spark, after, state).count() == 4
 
 
+def test_a_late_upload_leaves_the_newer_document(spark, scratch):
+    late = [header(1, "a/x/rec.h5"), header(5, "in/w.hdf5", layout="flat", text="OLD")]
+    newer = [header(2, "a/x/rec.h5", uploaded=DAY2), header(6, "in/w.hdf5", layout="flat", text="NEW", uploaded=DAY2)]
+    g = grouped_rows(1, GR1_ACC, GR1_HR, GR1_STEPS) + grouped_rows(2, GR1_ACC, GR1_HR[:3])
+    f = flat_rows(5, FL1) + flat_rows(6, FL1[:2])
+    first = write_folder(spark, os.path.join(scratch, "first"), newer, g, f)
+    both = write_folder(spark, os.path.join(scratch, "both"), late + newer, g, f)
+    for name, run in (("g", export.incremental_export_grouped), ("f", export.incremental_export_flat)):
+        state, whole = os.path.join(scratch, name), os.path.join(scratch, name + "-whole")
+        run(spark, first, state)
+        got = sorted(map(tuple, run(spark, both, state).collect()))
+        assert got == sorted(map(tuple, run(spark, both, whole).collect()))
+        assert [r[2] for r in got] == ["success"] * 2
+        files = files_under(os.path.join(state, "files", "out"))
+        assert len(files) == 1 and files == files_under(os.path.join(whole, "files", "out"))
+
+
+def test_a_merge_rewrites_only_its_buckets(spark, scratch):
+    headers = [header(i, f"in/{i}.hdf5", layout="flat") for i in range(12)]
+    headers.append(header(20, "in/3.hdf5", layout="flat", uploaded=DAY2))
+    folder = write_folder(spark, os.path.join(scratch, "in"), headers,
+                          flat=[r for h in headers for r in flat_rows(h[0], FL1[:2])])
+    rec, samples, table = read_recordings(spark, folder), read_flat_samples(spark, folder), os.path.join(scratch, "t")
+    upserts.merge_minutes(spark, table, flat.FlatJob(rec.filter("recording_id < 20"), samples), buckets=8)
+    merged = upserts.merge_minutes(spark, table, flat.FlatJob(rec.filter("recording_id = 20"), samples))
+    assert {r.recording_id for r in merged.collect()} == {*range(12), 20} - {3}
+    buckets = lambda version: [d for d in os.listdir(os.path.join(table, version, "minutes")) if d.startswith("bucket=")]
+    assert len(buckets("v000000")) > 1 and len(buckets("v000001")) == 1
+    # Nothing new: no bucket is written.
+    assert upserts.merge_minutes(spark, table, flat.FlatJob(rec, samples)).count() == merged.count()
+    assert sorted(d for d in os.listdir(table)) == ["v000000", "v000001"]
+
+
 def test_hidden_names_are_read_back(spark, scratch):
     files = spark.createDataFrame([("out/_x.json", "1"), ("out/.y.json", "2\r\n"), ("out/a+b %20.json", "é")], "name string, text string")
     assert write_named_files(spark, files, scratch).count() == 0
@@ -154,6 +191,7 @@ def test_stored_files_become_documents(spark, scratch):
     got = stored.convert_stored_files(spark, folder, root).collect()
     heads = {r.file_id: r for r in stored.scan_recording_headers(spark, folder).collect()}
     assert len(got) == len(heads)
+    assert sorted(map(str, stored.convert_stored_files(spark, folder, root).collect())) == sorted(map(str, got))
     assert {r.file_id for r in got if r.reason == "decode_error"} == {
         k for k, r in heads.items() if r.decode_error is not None}
     good = [r for r in got if r.result == "success"]
@@ -180,8 +218,50 @@ def test_stream_equals_batch_and_restart(spark, scratch):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in batch.collect())
 
 
+def landed(df, folder, part):
+    df.filter(part).coalesce(1).write.mode("append").parquet(folder)
+
+
+@pytest.mark.parametrize("compact_every", [1, 2, 16])
+def test_streams_go_on_after_a_restart(spark, scratch, monkeypatch, compact_every):
+    """Minutes, late samples and day totals: two arrivals with a stop between them equal one run over all."""
+    monkeypatch.setattr(stream_minutes, "COMPACT_EVERY", compact_every)
+    folder = small_folder(spark, os.path.join(scratch, "in"))
+    rec = read_recordings(spark, folder)
+    g, f = read_grouped_samples(spark, folder), read_flat_samples(spark, folder)
+    # Recordings 1 and 5 arrive in both parts, the others in one.
+    parts = ["recording_id in (1, 5) and pos < 2", "not (recording_id in (1, 5) and pos < 2)"]
+    runs = {
+        "flat": lambda at, state: stream_minutes.stream_flat_minutes(spark, rec, f"{at}/f", state),
+        "hr": lambda at, state: stream_minutes.stream_hr_minutes(spark, rec, f"{at}/g", state),
+        "steps": lambda at, state: stream_minutes.stream_daily_steps(spark, rec, f"{at}/g", f"{at}/f", state),
+    }
+    for part in parts:
+        landed(g, f"{scratch}/land/g", part)
+        landed(f, f"{scratch}/land/f", part)
+        got = {k: sorted(map(tuple, run(f"{scratch}/land", f"{scratch}/{k}").collect()), key=str) for k, run in runs.items()}
+    assert got["flat"] == sorted(map(tuple, flat.FlatJob(rec, f).minutes.collect()), key=str)
+    assert got["steps"] == sorted(map(tuple, combined.daily_steps_all_layouts(spark, folder).collect()), key=str)
+    assert got["hr"] == sorted(map(tuple, runs["hr"](f"{scratch}/land", f"{scratch}/once").collect()), key=str)
+    assert len(got["steps"]) > 1 and got["hr"]
+
+
+def test_discovery_and_export_go_on_after_a_restart(spark, scratch):
+    folder = small_folder(spark, os.path.join(scratch, "in"))
+    rec, g, f = read_recordings(spark, folder), read_grouped_samples(spark, folder), read_flat_samples(spark, folder)
+    listing = spark.createDataFrame([(i, f"a/{i}.h5", 1, UPLOAD, None) for i in (1, 2, 2, 3)], schemas.LANDING_FILES)
+    for part in ("{} <= 2", "{} >= 2"):  # one object is listed again
+        landed(listing, f"{scratch}/listing", part.format("file_id"))
+        landed(rec, f"{scratch}/uploads", part.format("recording_id").replace(">=", ">"))
+        found = landing.stream_landing_discovery(spark, f"{scratch}/listing", f"{scratch}/found").collect()
+        rows = stream_export.stream_export(spark, f"{scratch}/uploads", g, f, f"{scratch}/export").collect()
+    assert sorted(r.file_id for r in found) == [1, 2, 3]
+    assert sorted(r.recording_id for r in rows) == list(range(1, 8))
+    stream_export.stream_export(spark, f"{scratch}/uploads", g, f, f"{scratch}/export-once")
+    assert files_under(f"{scratch}/export/files") == files_under(f"{scratch}/export-once/files")
+
+
 def test_export_manifest_and_files_match_queries(spark, scratch):
-    from pulsefold.plans import combined
     folder = os.path.join(data_root(), "sf0.01")
     root = os.path.join(scratch, "g")
     got = sorted(tuple(r) for r in export.export_grouped_documents(spark, folder, root).collect())

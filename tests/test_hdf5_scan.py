@@ -42,3 +42,11 @@ def test_broken_files_are_reported_and_harm_no_other(spark, good_file):
     samples = scan_samples(df, "flat").collect()
     assert {r.file_id for r in samples} == {1}
     assert len(samples) == max(map(len, arrays.values()))
+
+
+def test_an_index_that_leads_back_to_itself_is_an_error(good_file):
+    content = bytearray(good_file[0])
+    tree = content.index(b"TREE")
+    content[tree + 32:tree + 40] = tree.to_bytes(8, "little")  # made up for the test: the first child is the block itself
+    with pytest.raises(ValueError, match="back to itself"):
+        decode(bytes(content), "flat")
