@@ -73,6 +73,11 @@ def recording_stats(stats: DataFrame) -> DataFrame:
         *[F.sum(f"{c}_len").alias(f"{c}_len") for c in FLAT_DATASETS])
 
 
+def sample_totals(samples: DataFrame) -> DataFrame:
+    """The same totals straight from the samples, where no minutes are needed."""
+    return samples.groupBy("recording_id").agg(*[F.count(c).alias(f"{c}_len") for c in FLAT_DATASETS])
+
+
 def reject_reason() -> Column:
     """The first rule a flat recording fails, or null."""
     datasets = F.col("datasets")

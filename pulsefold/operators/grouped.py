@@ -95,6 +95,21 @@ def recording_stats(stats: DataFrame) -> DataFrame:
     )
 
 
+def sample_totals(samples: DataFrame) -> DataFrame:
+    """The same totals straight from the samples, where no minutes are needed.
+
+    Each task hands on one row per recording it saw, so little is shuffled.
+    """
+    sensor, minute = F.col("sensor"), minute_of(F.col("t"))
+    is_hr, acc_minute = sensor == F.lit(HEART), F.when(sensor == F.lit(ACC), minute)
+    return samples.groupBy("recording_id").agg(
+        F.count(F.when(is_hr, F.col("t"))).alias("hr_t_len"),
+        F.count(F.when(is_hr, F.col("value"))).alias("hr_v_len"),
+        F.min(acc_minute).alias("first_minute"),
+        F.max(acc_minute).alias("last_minute"),
+    )
+
+
 def reject_reason(max_span_days: int = MAX_SPAN_DAYS) -> Column:
     """The first rule a grouped recording fails, or null.
 

@@ -24,7 +24,7 @@ PERCENTILE_ACCURACY = 10000
 
 def approx_heart_rate_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile of raw heart-rate samples."""
-    job = GroupedJob.from_folder(spark, folder)
+    job = GroupedJob.from_folder(spark, folder, headers_only=True)
     v = nan_to_null(F.col("value"))
     hr = job.samples.filter((F.col("sensor") == G.HEART) & minute_of(F.col("t")).isNotNull()
                             & v.isNotNull())

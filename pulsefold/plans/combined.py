@@ -19,11 +19,11 @@ from pulsefold.sources.tables import (
 )
 
 
-def both_jobs(spark: SparkSession, folder: str, out_dir: str = "out"):
+def both_jobs(spark: SparkSession, folder: str, out_dir: str = "out", headers_only: bool = False):
     use_utc(spark)
     rec = read_recordings(spark, folder)
-    return (GroupedJob(rec, read_grouped_samples(spark, folder), out_dir=out_dir),
-            FlatJob(rec, read_flat_samples(spark, folder), out_dir=out_dir))
+    return (GroupedJob(rec, read_grouped_samples(spark, folder), out_dir=out_dir, headers_only=headers_only),
+            FlatJob(rec, read_flat_samples(spark, folder), out_dir=out_dir, headers_only=headers_only))
 
 
 def distinct_listing(landing: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def filter_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 def output_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Document path of every valid recording of either layout."""
-    g, f = both_jobs(spark, folder)
+    g, f = both_jobs(spark, folder, headers_only=True)
     gm = g.manifest.filter(F.col("reason").isNull() | F.col("reason").isin("bad_pin", "duplicate_name"))
     fm = f.manifest.filter(F.col("reason").isNull() | (F.col("reason") == "duplicate_name"))
     return (gm.select("recording_id", F.lit("grouped").alias("layout"), "path")
@@ -132,7 +132,7 @@ def daily_steps_of(m: DataFrame) -> DataFrame:
 
 def manifests(spark: SparkSession, folder: str, out_dir: str = "out") -> DataFrame:
     """Both manifests in one shape, with the header facts of each input."""
-    g, f = both_jobs(spark, folder, out_dir)
+    g, f = both_jobs(spark, folder, out_dir, headers_only=True)
     gm = g.manifest.select("recording_id", F.lit("grouped").alias("layout"), "result",
                            F.col("pwid").alias("device"), "path", "reason")
     fm = f.manifest.select("recording_id", F.lit("flat").alias("layout"), "result",

@@ -19,10 +19,12 @@ class FlatJob:
     """Flat pipeline over a header table and a wide sample table."""
 
     def __init__(self, recordings: DataFrame, samples: DataFrame, out_dir: str = "out",
-                 out_path: Column | None = None):
+                 out_path: Column | None = None, headers_only: bool = False):
         self.recordings = recordings
         self.samples = samples
         self.out_path = out_path if out_path is not None else flat_output_path(out_dir, F.col("path"))
+        # Only validation is asked for: no minutes are grouped or stored.
+        self.headers_only = headers_only
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kw) -> "FlatJob":
@@ -40,7 +42,7 @@ class FlatJob:
 
     @cached_property
     def rec_stats(self) -> DataFrame:
-        return FL.recording_stats(self.stats)
+        return FL.sample_totals(self.samples) if self.headers_only else FL.recording_stats(self.stats)
 
     @cached_property
     def validation(self) -> DataFrame:
@@ -125,7 +127,7 @@ def downsample_flat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_flat(spark: SparkSession, folder: str) -> DataFrame:
-    return FlatJob.from_folder(spark, folder).validation.select(
+    return FlatJob.from_folder(spark, folder, headers_only=True).validation.select(
         "recording_id", "valid", "reason")
 
 
@@ -142,13 +144,13 @@ def minute_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def zip_flat_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sample rows of valid flat recordings under the documents' names."""
-    job = FlatJob.from_folder(spark, folder)
+    job = FlatJob.from_folder(spark, folder, headers_only=True)
     return FL.zip_samples(job.samples.join(
         job.valid.select("recording_id"), "recording_id", "left_semi"))
 
 
 def flat_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    return FlatJob.from_folder(spark, folder).manifest
+    return FlatJob.from_folder(spark, folder, headers_only=True).manifest
 
 
 def flat_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,13 +32,15 @@ class GroupedJob:
 
     def __init__(self, recordings: DataFrame, samples: DataFrame,
                  out_dir: str = "out", max_span_days: int = G.MAX_SPAN_DAYS,
-                 out_path: Column | None = None):
+                 out_path: Column | None = None, headers_only: bool = False):
         self.recordings = recordings
         self.samples = samples
         # Where a recording's document goes, from the columns of ``validation``.
         self.out_path = out_path if out_path is not None else grouped_output_path(
             out_dir, F.col("pwid"), F.col("first_minute"), F.col("path"))
         self.max_span_days = max_span_days
+        # Only validation is asked for: no minutes are grouped or stored.
+        self.headers_only = headers_only
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kw) -> "GroupedJob":
@@ -56,7 +58,7 @@ class GroupedJob:
 
     @cached_property
     def rec_stats(self) -> DataFrame:
-        return G.recording_stats(self.stats)
+        return G.sample_totals(self.samples) if self.headers_only else G.recording_stats(self.stats)
 
     @cached_property
     def validation(self) -> DataFrame:
@@ -158,7 +160,7 @@ def downsample_grouped(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_grouped(spark: SparkSession, folder: str) -> DataFrame:
     """Each grouped input with the first rule it fails (null when valid)."""
-    return GroupedJob.from_folder(spark, folder).validation.select(
+    return GroupedJob.from_folder(spark, folder, headers_only=True).validation.select(
         "recording_id", "valid", "reason")
 
 
@@ -213,7 +215,7 @@ def sample_minute_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Record text, hour label and file-name stamp of each first minute."""
-    job = GroupedJob.from_folder(spark, folder)
+    job = GroupedJob.from_folder(spark, folder, headers_only=True)
     first = F.col("first_minute")
     return job.valid.select(
         "recording_id", "first_minute",
@@ -224,7 +226,7 @@ def time_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def grouped_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One status row per grouped input, written to folder 'out'."""
-    return GroupedJob.from_folder(spark, folder).manifest
+    return GroupedJob.from_folder(spark, folder, headers_only=True).manifest
 
 
 def grouped_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -253,7 +253,7 @@ def sample_time_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def step_counter_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Counted step events against the watch's cumulative step counter."""
-    job = GroupedJob.from_folder(spark, folder)
+    job = GroupedJob.from_folder(spark, folder, headers_only=True)
     s = job.samples.filter(F.col("sensor") == G.STEPS).select(
         "recording_id", "pos", F.col("t"), nan_to_null(F.col("value")).alias("v"))
     s = with_prev_value(s, ["recording_id"], "pos", "v", "prev_v")

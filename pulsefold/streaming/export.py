@@ -1,17 +1,19 @@
 """Continuous export: documents written as recordings are uploaded.
 
 Uploads arrive as a stream of header files.  Each micro-batch runs both
-jobs on its own recordings (their samples are picked from the static sample
-tables by a semi-join on the batch's ids), writes one document per success
+jobs on its own recordings, writes one document per success
 and appends its manifest rows under the batch id.  A path written before is
 only rewritten by a later upload (by uploaded_at, then recording_id), so the
 file ends up holding the latest upload's document.  A replayed batch after a
 restart rewrites the same batch folders and the same files.
+
+The sample tables are static.  Where ``bucket_samples`` stored them, a batch
+reads only the buckets that hold its own recordings.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.plans.flat import FlatJob
@@ -21,13 +23,32 @@ from pulsefold.session import path_exists
 from pulsefold.sinks.files import ensure_registered, write_named_files
 
 OUT = "out"
+BUCKETS = 256  # folders that the samples of all recordings are dealt to
+
+
+def sample_bucket() -> Column:
+    return F.pmod(F.xxhash64("recording_id"), F.lit(BUCKETS)).cast("int")
+
+
+def bucket_samples(samples: DataFrame, folder: str) -> DataFrame:
+    """Stores samples by bucket of their recording; a long recording is spread over several files."""
+    (samples.withColumn("bucket", sample_bucket()).repartition("bucket", F.floor(F.col("pos") / 1_000_000))
+     .write.mode("overwrite").partitionBy("bucket").parquet(folder))
+    return samples.sparkSession.read.schema(f"{samples.schema.toDDL()}, bucket int").parquet(folder)
+
+
+def samples_of(samples: DataFrame, batch: DataFrame) -> DataFrame:
+    """The samples of the batch's recordings, read from their buckets alone if there are any."""
+    if "bucket" in samples.columns:
+        wanted = [r.bucket for r in batch.select(sample_bucket().alias("bucket")).distinct().collect()]
+        samples = samples.filter(F.col("bucket").isin(wanted)).drop("bucket")
+    return samples.join(batch.select("recording_id"), "recording_id", "left_semi")
 
 
 def _batch_rows(batch: DataFrame, grouped_samples: DataFrame,
                 flat_samples: DataFrame) -> DataFrame:
-    ids = batch.select("recording_id")
-    g = GroupedJob(batch, grouped_samples.join(ids, "recording_id", "left_semi"), out_dir=OUT)
-    f = FlatJob(batch, flat_samples.join(ids, "recording_id", "left_semi"), out_dir=OUT)
+    g = GroupedJob(batch, samples_of(grouped_samples, batch), out_dir=OUT)
+    f = FlatJob(batch, samples_of(flat_samples, batch), out_dir=OUT)
     gr = g.export_rows(flag_duplicates=False).select(
         "recording_id", F.lit("grouped").alias("layout"), "result",
         F.col("pwid").alias("device"), "path", "reason", "text")

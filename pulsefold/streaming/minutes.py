@@ -26,59 +26,26 @@ from pulsefold.plans.flat import FlatJob
 from pulsefold.plans.grouped import GroupedJob
 from pulsefold.schemas import FLAT_SAMPLES, GROUPED_SAMPLES
 from pulsefold.session import child_names, path_exists
+from pulsefold.streaming.changes import current, newest, store_changes
 
 KEYS = ["recording_id", "minute"]
 
 
-COMPACT_EVERY = 16  # batches whose changes are folded into one base table
-
-
-def _newest(changes: DataFrame) -> DataFrame:
-    """The newest row per (recording_id, minute), with the batch that wrote it."""
-    cols = [c for c in changes.columns if c not in (*KEYS, "batch_id")]
-    latest = changes.groupBy(*KEYS).agg(F.max("batch_id").alias("batch_id"), F.max_by(F.struct(*cols), "batch_id").alias("s"))
-    return latest.select(*KEYS, "batch_id", "s.*")
-
-
-def _current(spark: SparkSession, changes: str, last: int | None = None) -> DataFrame | None:
-    """The latest base table and the changes since; with ``last``, what the base of that batch is made from."""
-    numbers = lambda name: [int(c.split("=")[1]) for c in child_names(spark, f"{changes}/{name}") if "=" in c]
-    bases = [n for n in numbers("base") if (last is None or n < last) and path_exists(spark, f"{changes}/base/upto={n}/_SUCCESS")]
-    upto = max(bases, default=-1)
-    paths = [f"{changes}/base/upto={upto}"] if bases else []
-    paths += [f"{changes}/batches/batch={n}" for n in numbers("batches") if n > upto and (last is None or n <= last)]
-    return spark.read.parquet(*paths) if paths else None
-
-
-def _change_writer(changes: str):
-    """Stores each batch's changed rows; every few batches, all of them become a new base table.
-
-    A replayed batch writes the same folders again.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .parquet(f"{changes}/batches/batch={batch_id}"))
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            _newest(_current(spark, changes, batch_id)).write.mode("overwrite").parquet(f"{changes}/base/upto={batch_id}")
-    return write
-
-
 def start_changes(stats: DataFrame, state: str, trigger_once: bool = True) -> StreamingQuery:
     """Run a streaming aggregate into ``<state>/changes`` with progress in ``<state>/progress``."""
     w = (stats.writeStream.outputMode("update")
          .option("checkpointLocation", f"{state}/progress")
-         .foreachBatch(_change_writer(f"{state}/changes")))
+         .foreachBatch(lambda batch, batch_id: store_changes(batch, batch_id, f"{state}/changes", KEYS)))
     w = w.trigger(availableNow=True) if trigger_once else w
     return w.start()
 
 
 def read_changes(spark: SparkSession, state: str, schema_of: DataFrame) -> DataFrame:
     """Newest aggregate row per (recording_id, minute) written so far."""
-    current = _current(spark, f"{state}/changes")
-    if current is None:
+    rows = current(spark, f"{state}/changes")
+    if rows is None:
         return spark.createDataFrame([], schema_of.schema)
-    return _newest(current).select(*schema_of.columns)
+    return newest(rows, KEYS).select(*schema_of.columns)
 
 
 class _StreamedGroupedJob(GroupedJob):

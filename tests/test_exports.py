@@ -11,6 +11,7 @@ from pulsefold.plans import combined, export, flat, grouped, stored, upserts
 from pulsefold.session import fresh_dir
 from pulsefold.sinks.files import read_named_files, write_named_files
 from pulsefold.sources.tables import read_flat_samples, read_grouped_samples, read_recordings
+from pulsefold.streaming import changes as stream_changes
 from pulsefold.streaming import export as stream_export
 from pulsefold.streaming import landing
 from pulsefold.streaming import minutes as stream_minutes
@@ -225,7 +226,7 @@ def landed(df, folder, part):
 @pytest.mark.parametrize("compact_every", [1, 2, 16])
 def test_streams_go_on_after_a_restart(spark, scratch, monkeypatch, compact_every):
     """Minutes, late samples and day totals: two arrivals with a stop between them equal one run over all."""
-    monkeypatch.setattr(stream_minutes, "COMPACT_EVERY", compact_every)
+    monkeypatch.setattr(stream_changes, "COMPACT_EVERY", compact_every)
     folder = small_folder(spark, os.path.join(scratch, "in"))
     rec = read_recordings(spark, folder)
     g, f = read_grouped_samples(spark, folder), read_flat_samples(spark, folder)
