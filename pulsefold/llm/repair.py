@@ -150,9 +150,10 @@ def _join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _edits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The turns that each audit leaves: their places, and which turn or role they take."""
     for batch in batches:
+        rows = []
         for conv, audit in zip(batch["conv_id"], batch["audit"]):
             kept = len(audit) - audit.count("D")
-            place, rank, rows = kept % 2 * -1, 0, []  # an odd number of turns begins with a system turn
+            place, rank = kept % 2 * -1, 0  # an odd number of turns begins with a system turn
             for letter in audit:
                 if letter != "D":
                     role = ("user", "assistant")[place % 2] if letter in "IR" else None
@@ -162,7 +163,7 @@ def _edits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if len(rows) == 10000:
                     yield pd.DataFrame(rows, columns=["conv_id", "place", "rank", "new_role"]).astype({"rank": "Int64"})
                     rows = []
-            yield pd.DataFrame(rows, columns=["conv_id", "place", "rank", "new_role"]).astype({"rank": "Int64"})
+        yield pd.DataFrame(rows, columns=["conv_id", "place", "rank", "new_role"]).astype({"rank": "Int64"})
 
 
 class Repair:
