@@ -29,17 +29,38 @@ NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License"],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "under CC BY-NC 4.0"],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
+        "provided that the following conditions are met",
+        "SPDX-License-Identifier: BSD-2-Clause", "SPDX-License-Identifier: BSD-3-Clause"],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Licensed under the Mozilla Public License, version 2.0."],
+    "CC-BY-NC-4.0": [
+        "Licensed under CC BY-NC 4.0.", "under CC BY-NC 4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC-BY-SA-4.0": [
+        "under CC BY-SA 4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "CC-BY-4.0": [
+        "under CC BY 4.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "CC0-1.0": ["has waived all copyright and related or neighboring rights to", "CC0 1.0 Universal"],
     "All rights reserved": ["All rights reserved."],
 }
+for _name, _work, _title, _version in [
+        ("GPL-2.0", "program", "General", "2"), ("GPL-3.0", "program", "General", "3"),
+        ("LGPL-2.1", "library", "Lesser General", "2.1"), ("LGPL-3.0", "library", "Lesser General", "3"),
+        ("AGPL-3.0", "program", "Affero General", "3")]:
+    NOTICES[_name] = [
+        f"This work is licensed under the GNU {_title} Public License, version {_version}.",
+        f"This {_work} is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        f"{_title} Public License as published by the Free Software Foundation, either version {_version} of the License"]
+for _name in NOTICES.keys() - {"BSD", "All rights reserved"}:
+    NOTICES[_name].append(f"SPDX-License-Identifier: {_name}")
 
 _MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -108,9 +129,17 @@ class Templates:
             for i in found.pop(-1):
                 for key in (self.sets[i][1][:, None] * self.factors[:self.counts[kind]]).min(axis=0).tolist():
                     found[key].append(i)
+        # Notices of other licences whose wording also holds most of this one, as those of one family do.
+        self.rivals = [[j for j, (other, theirs) in enumerate(self.sets)
+                        if other != name and np.isin(own, theirs).mean() >= CONTAINED] for name, own in self.sets]
         self.keys = {kind: np.array(sorted(self.bands[kind]), np.uint64) for kind in sorted(self.bands)}
         self.hints = {kind: np.isin(np.arange(1 << 16), keys.astype(np.uint16)) for kind, keys in self.keys.items()}
 
+    def closest_rival(self, i: int, hashes: np.ndarray, start: int, end: int) -> float:
+        """The largest share that a rival of notice ``i`` has of its own shingles around a window."""
+        sets = [self.sets[j][1] for j in self.rivals[i]]
+        return max((float(np.isin(s, hashes[max(start - len(s), 0):end + len(s)]).mean()) for s in sets), default=0.0)
+
     def find(self, text: str | None) -> dict[str, tuple[float, int]]:
         """The notices in a whole text: share of their shingles found and first word of the window."""
         found: dict[str, tuple[float, int]] = {}
@@ -146,7 +175,8 @@ class Templates:
                 for i in {i for k in least[window].tolist() for i in self.bands[kind].get(k, ())}:
                     name, wanted = self.sets[i]
                     share = float(np.isin(wanted, inside).mean())
-                    if share >= CONTAINED and share > found.get(name, (0.0, 0))[0]:
+                    if (share >= CONTAINED and share > found.get(name, (0.0, 0))[0]
+                            and share >= self.closest_rival(i, hashes, window * step, (window + blocks) * step)):
                         found[name] = (share, window * step)
         return {name: (share, word_at(text, data, nth)) for name, (share, nth) in found.items()}
 
@@ -161,8 +191,9 @@ def scan(docs: DataFrame, notices: dict[str, list[str]] | None = None, text: str
     """(key, licence, containment, word): each licence that a document names, with its best window.
 
     A notice counts when a window holds three quarters or more of its five-word
-    shingles, or all of a shorter notice; punctuation does not matter.  Null and empty texts, and documents without a notice, give no
-    row; repeated rows are scanned each.
+    shingles, or all of a shorter notice; punctuation does not matter.  Where licences share most of their wording,
+    as the GNU ones do, only the closest notice in a place counts.  Null and empty texts, and documents
+    without a notice, give no row; repeated rows are scanned each.
     """
     wanted = NOTICES if notices is None else notices
 

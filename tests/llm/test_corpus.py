@@ -217,6 +217,28 @@ def test_every_notice_is_found_in_running_text():
     assert "Apache-2.0" in templates.find('Licensed under the Apache License, Version 2.0 (the "License");')
 
 
+def test_damaged_notices_against_plain_word_runs():
+    """A text names the licence whose wording it is closest to, if three quarters of the runs of five words are there."""
+    plain = lambda text: re.sub(r"[^a-z0-9]+", " ", text.lower()).split()
+    runs = lambda words, size: {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
+    wanted = [(name, plain(notice)) for name, notices in licenses.NOTICES.items() for notice in notices]
+    rng, templates, several = random.Random(3), licenses.Templates(licenses.NOTICES), 0
+    for notice in [notice for notices in licenses.NOTICES.values() for notice in notices] * 12:
+        words = notice.split()
+        for _ in range(rng.randint(0, 2)):
+            words[rng.randrange(len(words))] = f"changed{rng.random()}"
+        text = " ".join([f"w{rng.random()}" for _ in range(50)] + words + [f"w{rng.random()}" for _ in range(50)])
+        here = {size: runs(plain(text), size) for size in range(1, 6)}
+        share = {}
+        for name, own in wanted:
+            size = min(5, len(own))
+            share[name] = max(share.get(name, 0), len(runs(own, size) & here[size]) / len(runs(own, size)))
+        likely = {name for name, part in share.items() if part >= 0.75}
+        several += len(likely) > 1
+        assert set(templates.find(text)) == {name for name in likely if share[name] == max(share.values())}, text
+    assert several  # wordings so alike that only the closest may count
+
+
 def test_changed_notices_are_found_wherever_they_stand():
     # All but the last four words of the notice: 13 of its 17 shingles, among made-up words.
     rng, templates = random.Random(7), licenses.Templates(licenses.NOTICES)
