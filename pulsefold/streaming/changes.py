@@ -8,6 +8,8 @@ grow with the number of batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ def newest(changes: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, "batch_id", "s.*")
 
 
+def summed(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """The totals per key of rows that each hold one batch's share, with the last batch that added to them."""
+    cols = [c for c in parts.columns if c not in (*keys, "batch_id")]
+    return parts.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"), *[F.sum(c).alias(c) for c in cols])
+
+
 def current(spark: SparkSession, changes: str, last: int | None = None) -> DataFrame | None:
     """The latest base table and the changes since; with ``last``, as of that batch."""
     numbers = lambda name: [int(c.split("=")[1]) for c in child_names(spark, f"{changes}/{name}") if "=" in c]
@@ -33,10 +41,11 @@ def current(spark: SparkSession, changes: str, last: int | None = None) -> DataF
     return spark.read.parquet(*paths) if paths else None
 
 
-def store_changes(batch: DataFrame, batch_id: int, changes: str, keys: list[str]) -> None:
-    """Stores a batch's changed rows; every few batches, all of them become a new base table."""
+def store_changes(batch: DataFrame, batch_id: int, changes: str, keys: list[str],
+                  fold: Callable[[DataFrame, list[str]], DataFrame] = newest) -> None:
+    """Stores a batch's changed rows; every few batches, ``fold`` makes all of them a new base table."""
     spark = batch.sparkSession
     (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
      .parquet(f"{changes}/batches/batch={batch_id}"))
     if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-        newest(current(spark, changes, batch_id), keys).write.mode("overwrite").parquet(f"{changes}/base/upto={batch_id}")
+        fold(current(spark, changes, batch_id), keys).write.mode("overwrite").parquet(f"{changes}/base/upto={batch_id}")

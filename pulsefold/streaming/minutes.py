@@ -26,26 +26,27 @@ from pulsefold.plans.flat import FlatJob
 from pulsefold.plans.grouped import GroupedJob
 from pulsefold.schemas import FLAT_SAMPLES, GROUPED_SAMPLES
 from pulsefold.session import child_names, path_exists
-from pulsefold.streaming.changes import current, newest, store_changes
+from pulsefold.streaming.changes import current, newest, store_changes, summed
 
 KEYS = ["recording_id", "minute"]
 
 
-def start_changes(stats: DataFrame, state: str, trigger_once: bool = True) -> StreamingQuery:
+def start_changes(stats: DataFrame, state: str, trigger_once: bool = True,
+                  keys: list[str] = KEYS) -> StreamingQuery:
     """Run a streaming aggregate into ``<state>/changes`` with progress in ``<state>/progress``."""
     w = (stats.writeStream.outputMode("update")
          .option("checkpointLocation", f"{state}/progress")
-         .foreachBatch(lambda batch, batch_id: store_changes(batch, batch_id, f"{state}/changes", KEYS)))
+         .foreachBatch(lambda batch, batch_id: store_changes(batch, batch_id, f"{state}/changes", keys)))
     w = w.trigger(availableNow=True) if trigger_once else w
     return w.start()
 
 
-def read_changes(spark: SparkSession, state: str, schema_of: DataFrame) -> DataFrame:
-    """Newest aggregate row per (recording_id, minute) written so far."""
+def read_changes(spark: SparkSession, state: str, schema_of: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+    """Newest aggregate row per key, by default (recording_id, minute), written so far."""
     rows = current(spark, f"{state}/changes")
     if rows is None:
         return spark.createDataFrame([], schema_of.schema)
-    return newest(rows, KEYS).select(*schema_of.columns)
+    return newest(rows, keys).select(*schema_of.columns)
 
 
 class _StreamedGroupedJob(GroupedJob):
@@ -155,18 +156,27 @@ def stream_hr_minutes(spark: SparkSession, recordings: DataFrame, samples_dir: s
                       state: str, files_per_batch: int = 1) -> DataFrame:
     """Streamed heart-rate minutes with on-time and late sample counts.
 
-    Two streaming aggregates share the sample files: the lateness counts,
-    and the grouped minute statistics that decide which recordings are valid.
+    Sums and counts of separate batches add up, so each batch is aggregated on
+    its own and no minute is held in memory between batches.  A second stream
+    over the same files keeps the totals per recording that decide which
+    recordings are valid.
     """
-    hr_q = start_changes(hr_lateness_stats(
-        _sample_stream(spark, samples_dir, GROUPED_SAMPLES, files_per_batch)), f"{state}/hr")
-    g_q = start_changes(G.minute_stats(
-        _sample_stream(spark, samples_dir, GROUPED_SAMPLES, files_per_batch)), f"{state}/grouped")
+    counts = f"{state}/lateness/changes"
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_changes(hr_lateness_stats(batch), batch_id, counts, KEYS, summed)
+
+    hr_q = (_sample_stream(spark, samples_dir, GROUPED_SAMPLES, files_per_batch).writeStream
+            .option("checkpointLocation", f"{state}/lateness/progress")
+            .foreachBatch(store).trigger(availableNow=True).start())
+    totals_q = start_changes(G.sample_totals(
+        _sample_stream(spark, samples_dir, GROUPED_SAMPLES, files_per_batch)), f"{state}/totals", keys=["recording_id"])
     hr_q.awaitTermination()
-    g_q.awaitTermination()
-    hr = read_changes(spark, f"{state}/hr", _template(spark, hr_lateness_stats, GROUPED_SAMPLES))
-    g = read_changes(spark, f"{state}/grouped", _template(spark, G.minute_stats, GROUPED_SAMPLES))
-    valid = grouped_minutes_job(recordings, g).valid.select("recording_id")
+    totals_q.awaitTermination()
+    parts = current(spark, counts)
+    hr = _template(spark, hr_lateness_stats, GROUPED_SAMPLES) if parts is None else summed(parts, KEYS)
+    totals = read_changes(spark, f"{state}/totals", _template(spark, G.sample_totals, GROUPED_SAMPLES), ["recording_id"])
+    valid = G.validate(G.grouped_inputs(recordings), totals).filter("valid").select("recording_id")
     return hr_lateness_minutes(hr, valid)
 
 

@@ -247,6 +247,16 @@ def test_streams_go_on_after_a_restart(spark, scratch, monkeypatch, compact_ever
     assert len(got["steps"]) > 1 and got["hr"]
 
 
+def test_late_sample_counts_hold_no_minutes_between_batches(spark, scratch):
+    folder = small_folder(spark, os.path.join(scratch, "in"))
+    landed(read_grouped_samples(spark, folder), f"{scratch}/land", "true")
+    assert stream_minutes.stream_hr_minutes(
+        spark, read_recordings(spark, folder), f"{scratch}/land", f"{scratch}/state").collect()
+    # Only the totals per recording are kept in a state store.
+    kept = [name for name in os.listdir(f"{scratch}/state") if os.path.exists(f"{scratch}/state/{name}/progress/state")]
+    assert kept == ["totals"]
+
+
 def test_discovery_and_export_go_on_after_a_restart(spark, scratch):
     folder = small_folder(spark, os.path.join(scratch, "in"))
     rec, g, f = read_recordings(spark, folder), read_grouped_samples(spark, folder), read_flat_samples(spark, folder)
